@@ -1,0 +1,20 @@
+"""Join helpers with checked broadcast sides."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check is a bounded count (``limit(max_rows + 1)``), so it never scans more than
+    it needs. A larger side is returned unmarked and the join falls back to a shuffle,
+    where adaptive execution can still split skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
