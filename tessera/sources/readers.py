@@ -33,9 +33,38 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows carry long text, with the identity column used to spread them.
+TEXT_TABLES = {
+    "speech_lines": "line_id",
+    "documents": "doc_id",
+    "crawl_pages": "page_id",
+    "pages": "page_id",
+    "help_requests": "request_id",
+    "conversations": "conv_id",
+}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan gives fewer partitions than the
+    cluster runs tasks at once.
+
+    A large input already arrives in many splits and is left alone; a small file with a
+    single row group would otherwise put all per-row text work (regular expressions,
+    tokenising) into one task. Hashing by an identity column needs no sort, and later
+    de-duplication or aggregation by that column reuses the partitioning.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, key)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if name in TEXT_TABLES:
+        df = spread(df, TEXT_TABLES[name])
+    return df
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
