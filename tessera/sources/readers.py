@@ -68,9 +68,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The same table opened as a file stream: files landing in ``tables_dir`` whose
-    names match ``<name>.parquet`` become micro-batches, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """The same table opened as a file stream: files landing in ``tables_dir`` named
+    ``<name>.parquet`` or ``<name>-<part>.parquet`` become micro-batches, oldest first."""
+    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(tables_dir)
