@@ -57,3 +57,19 @@ def tuple_line(value: str):
     if not signed_digits(rest) or not fits(int(rest), 64):
         return None
     return key, int(rest)
+
+
+NON_CONTENT = re.compile(r"<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->", re.I | re.S)
+OPENING_P = re.compile(r"<p(?:\s[^>]*)?>", re.I)
+BLOCK_END = re.compile(r"</(?:p|div|article|section|body)\s*>.*", re.I | re.S)
+ANY_TAG = re.compile(r"<[^>]*>")
+
+
+def page_text(html: str | None) -> str | None:
+    if html is None:
+        return None
+    pieces = OPENING_P.split(NON_CONTENT.sub("", html))[1:]
+    text = " ".join(ANY_TAG.sub("", BLOCK_END.sub("", p)) for p in pieces)
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")):
+        text = text.replace(entity, char)
+    return text
