@@ -68,34 +68,42 @@ def page_texts(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", paragraph_text("html").alias("page_text"))
 
 
-def postings(texts: DataFrame) -> DataFrame:
-    """Term index of page texts: ``term, page_id, tf, df``.
+def term_index(texts: DataFrame) -> DataFrame:
+    """Term index of page texts: ``term, page_id, tf, df, len``.
 
-    ``tf`` counts a term in a page and ``df`` the pages holding it. The document
-    frequencies come from a partial-aggregated count joined back on the term.
+    ``tf`` counts a term in a page, ``df`` the pages holding it and ``len`` the page's
+    token count (carried from the tokenised array, so no second pass is needed). The
+    document frequencies come from a partial-aggregated count joined back on the term;
+    adaptive execution splits the partitions of very common terms.
     """
-    toks = texts.select("page_id", F.explode(T.tokens("page_text")).alias("term"))
-    tf = toks.groupBy("term", "page_id").agg(F.count(F.lit(1)).alias("tf"))
+    toks = texts.select("page_id", T.tokens("page_text").alias("_t"))
+    exploded = toks.select("page_id", F.size("_t").alias("len"), F.explode("_t").alias("term"))
+    tf = exploded.groupBy("term", "page_id", "len").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return tf.join(df, "term")
+    return tf.join(df, "term").select("term", "page_id", "tf", "df", "len")
+
+
+def postings(texts: DataFrame) -> DataFrame:
+    """``term, page_id, tf, df`` for every term occurring in a page."""
+    return term_index(texts).select("term", "page_id", "tf", "df")
 
 
-def corpus_stats(tf: DataFrame) -> tuple[int, float]:
-    """``N`` (pages with at least one token) and the mean page length, as two scalars."""
-    row = tf.agg(F.countDistinct("page_id").alias("n"), F.sum("tf").alias("tokens")).first()
+def corpus_stats(index: DataFrame) -> tuple[int, float]:
+    """``N`` (pages with at least one token) and the mean page length, as two scalars
+    (one small aggregate, used as constants the way a scalar subquery would be)."""
+    pages = index.select("page_id", "len").distinct()
+    row = pages.agg(F.count(F.lit(1)).alias("n"), F.sum("len").alias("tokens")).first()
     n = int(row["n"] or 0)
     return n, (float(row["tokens"]) / n if n else 0.0)
 
 
-def bm25_term_scores(post: DataFrame) -> DataFrame:
+def bm25_term_scores(index: DataFrame) -> DataFrame:
     """Each posting's BM25 term score in whole millionths: ``term, page_id, w``.
 
     ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))`` and
     ``w = floor(idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len / avgdl)) * 1e6)``.
     """
-    lengths = post.groupBy("page_id").agg(F.sum("tf").alias("len"))
-    n, avgdl = corpus_stats(post)
-    with_len = post.join(lengths, "page_id")
+    n, avgdl = corpus_stats(index)
     idf = F.log(
         F.lit(1.0) + (F.lit(float(n)) - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5))
     )
@@ -103,7 +111,7 @@ def bm25_term_scores(post: DataFrame) -> DataFrame:
         F.lit(1.0 - BM25_B) + F.lit(BM25_B) * F.col("len") / F.lit(avgdl)
     )
     score = idf * F.col("tf") * F.lit(BM25_K1_PLUS_1) / norm
-    return with_len.select("term", "page_id", F.floor(score * F.lit(float(SCORE_UNITS))).cast("long").alias("w"))
+    return index.select("term", "page_id", F.floor(score * F.lit(float(SCORE_UNITS))).cast("long").alias("w"))
 
 
 def query_terms(requests: DataFrame, question_col: str = "question") -> DataFrame:
@@ -112,13 +120,13 @@ def query_terms(requests: DataFrame, question_col: str = "question") -> DataFram
     return toks
 
 
-def rank_pages(terms: DataFrame, texts: DataFrame, k: int = 10) -> DataFrame:
-    """BM25 top-``k`` pages per request: ``request_id, page_id, rank, score``.
+def rank_pages(terms: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
+    """BM25 top-``k`` pages per request from a term index: ``request_id, page_id, rank, score``.
 
-    Ties go to the smaller page id. Only postings of query terms meet the requests; the
-    per-request limit runs as a windowed group limit after the sum.
+    Ties go to the smaller page id. Only postings of query terms meet the requests, and
+    the per-request limit runs as a windowed group limit after the sum.
     """
-    scores = bm25_term_scores(postings(texts))
+    scores = bm25_term_scores(index)
     needed = scores.join(terms.select("term").distinct(), "term", "left_semi")
     hits = terms.join(needed, "term").groupBy("request_id", "page_id").agg(F.sum("w").alias("score"))
     w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("page_id"))

@@ -64,9 +64,18 @@ def page_term_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.postings(_texts(spark, tables_dir))
 
 
+def _stored_index(spark: SparkSession, texts: DataFrame, job: str) -> DataFrame:
+    """Build the term index once, write it under the shared folder and read it back, so
+    the ranking's statistics and scores read a table instead of re-parsing pages."""
+    out = run_folder(spark, job)
+    write_table(C.term_index(texts), f"{out}/term_index")
+    return read_back(spark, f"{out}/term_index")
+
+
 def top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BM25 top ten stored pages for every request."""
-    return C.rank_pages(C.query_terms(_requests(spark, tables_dir)), _texts(spark, tables_dir), TOP_K)
+    index = _stored_index(spark, _texts(spark, tables_dir), "top_pages")
+    return C.rank_pages(C.query_terms(_requests(spark, tables_dir)), index, TOP_K)
 
 
 def benchmark_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,8 +86,8 @@ def benchmark_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("item_id").alias("request_id"),
         T.first_tokens_joined("text", BENCHMARK_QUESTION_TOKENS).alias("question"),
     )
-    texts = C.page_texts(read_table(spark, tables_dir, "pages"))
-    return C.rank_pages(C.query_terms(requests), texts, TOP_K)
+    index = _stored_index(spark, C.page_texts(read_table(spark, tables_dir, "pages")), "benchmark_top_pages")
+    return C.rank_pages(C.query_terms(requests), index, TOP_K)
 
 
 def hit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +128,9 @@ def prompts_from_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = _requests(spark, tables_dir)
     write_table(_texts(spark, tables_dir), f"{out}/page_texts")
     texts = read_back(spark, f"{out}/page_texts")
-    write_table(C.rank_pages(C.query_terms(requests), texts, TOP_K), f"{out}/hits")
+    write_table(C.term_index(texts), f"{out}/term_index")
+    index = read_back(spark, f"{out}/term_index")
+    write_table(C.rank_pages(C.query_terms(requests), index, TOP_K), f"{out}/hits")
     hits = read_back(spark, f"{out}/hits").withColumn("hit_id", F.col("page_id"))
     routed = C.route(C.assemble_contexts(requests, C.hit_pages(hits, texts)))
     write_table(routed, f"{out}/contexts")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import shortest_decimal
 from tessera.operators import prices as PR
-from tessera.session import run_folder
+from tessera.session import run_folder, ship_package
 from tessera.sources.readers import read_table, read_table_stream
 from tessera.sources.sinks import read_back, write_lines, write_table
 from tessera.streaming import jobs as SJ
@@ -96,6 +96,7 @@ def export_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col(base_c).alias("base_close"),
         (F.col(other_c) * F.lit(factor).cast("double")).alias("other_rebased"),
     )
+    ship_package(spark)
     line = F.concat_ws(
         " ", F.date_format("date", "yyyy-MM-dd"), shortest_decimal("base_close"), shortest_decimal("other_rebased")
     )

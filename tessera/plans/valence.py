@@ -15,7 +15,7 @@ from tessera.functions import text as T
 from tessera.functions.numbers import shortest_decimal
 from tessera.operators import pairs as P
 from tessera.operators import valence as V
-from tessera.session import run_folder
+from tessera.session import run_folder, ship_package
 from tessera.sources.readers import read_table, read_table_stream
 from tessera.sources.sinks import read_back, tab_pair, write_lines, write_table
 from tessera.streaming import jobs as SJ
@@ -74,6 +74,7 @@ def valence_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "valence_by_author")
     write_table(means, f"{out}/means")
     result = read_back(spark, f"{out}/means")
+    ship_package(spark)
     write_lines(result, tab_pair("author", shortest_decimal("mean_valence")), f"{out}/lines")
     return result
 
@@ -155,6 +156,7 @@ def pair_mean_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     means = P.mean_by_key(lines.where(F.col("valence").isNotNull()))
     write_table(means, f"{out}/means")
     result = read_back(spark, f"{out}/means")
+    ship_package(spark)
     write_lines(result, tab_pair("key", shortest_decimal("mean_valence")), f"{out}/lines")
     return result
 

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.numbers import to_micros
 from tessera.operators.ticks import classify_ticks, parse_ticks
+from tessera.session import ship_package
 from tessera.sources.sinks import write_table
 from tessera.streaming.common import append_parquet, drain
 
@@ -110,6 +111,7 @@ def _signals(key, pdfs: Iterator[pd.DataFrame], state: GroupState, short: int, l
 
 def signals_stream(prices: DataFrame, short: int = 10, long: int = 40) -> DataFrame:
     """Crossover signals per feed and symbol, kept across micro-batches in state."""
+    ship_package(prices.sparkSession)
     return prices.groupBy("feed", "symbol").applyInPandasWithState(
         lambda k, it, st: _signals(k, it, st, short, long),
         SIGNAL_SCHEMA,
@@ -163,6 +165,7 @@ def _windows(key, pdfs: Iterator[pd.DataFrame], state: GroupState, short: int, l
 
 def sliding_stream(prices: DataFrame, length: int = 10) -> DataFrame:
     """Closed ``length``-day sliding windows (slide one day) per feed and symbol."""
+    ship_package(prices.sparkSession)
     return prices.groupBy("feed", "symbol").applyInPandasWithState(
         lambda k, it, st: _windows(k, it, st, length, length, False),
         SLIDING_SCHEMA,
@@ -174,6 +177,7 @@ def sliding_stream(prices: DataFrame, length: int = 10) -> DataFrame:
 
 def joined_stream(prices: DataFrame, short: int = 10, long: int = 40) -> DataFrame:
     """Short and long closed windows ending on the same day, per feed and symbol."""
+    ship_package(prices.sparkSession)
     return prices.groupBy("feed", "symbol").applyInPandasWithState(
         lambda k, it, st: _windows(k, it, st, short, long, True),
         JOINED_SCHEMA,

@@ -60,7 +60,7 @@ def test_bm25_ranks_and_ties(spark):
         "page_id long, url string, page_text string",
     )
     requests = spark.createDataFrame([(7, "Red?"), (8, None), (9, "green")], "request_id long, question string")
-    hits = C.rank_pages(C.query_terms(requests), texts, 10).orderBy("rank").collect()
+    hits = C.rank_pages(C.query_terms(requests), C.term_index(texts), 10).orderBy("rank").collect()
     assert [(r.request_id, r.page_id, r.rank) for r in hits] == [(7, 2, 1), (7, 1, 2), (7, 4, 3)]
     n, avgdl, df = 4, 2.0, 3
     idf = math.log(1 + (n - df + 0.5) / (df + 0.5))
