@@ -79,3 +79,105 @@ def stream_joined_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     prices = ST.stream_prices(read_table_stream(spark, tables_dir, "tick_lines"))
     ST.run_to_table(ST.joined_stream(prices), f"{out}/windows", f"{out}/_checkpoint")
     return read_back(spark, f"{out}/windows", ST.JOINED_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) stating what the batch tick queries return; tests compare
+# the Spark jobs with it over the same tables registered as views.
+
+TICK_PRICES_SQL = """
+fields AS (
+  SELECT tick_id, feed, arrived_at, value, string_split(value, ' ') AS f FROM tick_lines
+),
+checked AS (
+  SELECT *,
+    len(f) = 3
+    AND regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(f[1], '%Y-%m-%d') IS NOT NULL
+    AND (lower(f[2]) = 'nan' OR (regexp_full_match(f[2], '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                                 AND isfinite(TRY_CAST(f[2] AS DOUBLE))))
+    AND (lower(f[3]) = 'nan' OR (regexp_full_match(f[3], '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                                 AND isfinite(TRY_CAST(f[3] AS DOUBLE)))) AS ok
+  FROM fields
+),
+prices AS (
+  SELECT tick_id, feed, arrived_at, split_part(feed, '/', 1) AS symbol, CAST(f[1] AS DATE) AS date,
+         CAST(f[2] AS DOUBLE) AS close
+  FROM checked WHERE ok AND lower(f[2]) <> 'nan'
+  UNION ALL
+  SELECT tick_id, feed, arrived_at, split_part(feed, '/', 2) AS symbol, CAST(f[1] AS DATE) AS date,
+         CAST(f[3] AS DOUBLE) AS close
+  FROM checked WHERE ok AND lower(f[3]) <> 'nan'
+),
+marked AS (
+  SELECT *, max(date) OVER (PARTITION BY feed, symbol ORDER BY arrived_at, tick_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM prices
+),
+observations AS (
+  SELECT feed, symbol, date, close, tick_id FROM marked WHERE prior IS NULL OR date > prior
+)"""
+
+PARSE_TICKS_SQL = "WITH" + TICK_PRICES_SQL + "\nSELECT tick_id, feed, symbol, date, close FROM prices"
+
+TICK_OBSERVATIONS_SQL = "WITH" + TICK_PRICES_SQL + "\nSELECT feed, symbol, date, close, tick_id FROM observations"
+
+TICK_CROSSOVER_SIGNALS_SQL = "WITH" + TICK_PRICES_SQL + """,
+sums AS (
+  SELECT feed, symbol, date, row_number() OVER w AS n,
+         avg(close) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS sma_short,
+         avg(close) OVER (w ROWS BETWEEN 39 PRECEDING AND CURRENT ROW) AS sma_long,
+         sum(CAST(close AS DECIMAL(18, 6))) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS s10,
+         sum(CAST(close AS DECIMAL(18, 6))) OVER (w ROWS BETWEEN 39 PRECEDING AND CURRENT ROW) AS s40
+  FROM observations WINDOW w AS (PARTITION BY feed, symbol ORDER BY date)
+),
+gaps AS (
+  SELECT *, sign(40 * s10 - 10 * s40) AS g FROM sums
+),
+prev AS (
+  SELECT *, lag(g) OVER (PARTITION BY feed, symbol ORDER BY date) AS pg FROM gaps
+)
+SELECT feed, symbol, date, sma_short, sma_long, CASE WHEN pg < 0 AND g > 0 THEN 'buy' ELSE 'sell' END AS side
+FROM prev WHERE n > 40 AND ((pg < 0 AND g > 0) OR (pg > 0 AND g < 0))
+"""
+
+TICK_FEED_QUALITY_SQL = "WITH" + TICK_PRICES_SQL + """,
+per_line AS (
+  SELECT feed, count(*) AS n_lines, count(*) FILTER (WHERE NOT coalesce(ok, false)) AS n_malformed,
+         sum(CASE WHEN coalesce(ok, false) THEN (lower(f[2]) = 'nan')::INT + (lower(f[3]) = 'nan')::INT ELSE 0 END)::BIGINT AS n_gaps
+  FROM checked GROUP BY feed
+),
+per_price AS (
+  SELECT feed, count(*) AS n_prices, count(*) FILTER (WHERE NOT (prior IS NULL OR date > prior)) AS n_dropped
+  FROM marked GROUP BY feed
+)
+SELECT l.feed, n_lines, n_malformed, n_gaps, coalesce(n_prices, 0) AS n_prices, coalesce(n_dropped, 0) AS n_dropped
+FROM per_line l LEFT JOIN per_price USING (feed)
+"""
+
+SLIDING_MEANS_SQL = "WITH" + TICK_PRICES_SQL + """,
+last AS (SELECT feed, symbol, max(date) AS last_date FROM observations GROUP BY feed, symbol),
+copies AS (
+  SELECT o.feed, o.symbol, o.close, CAST(o.date + INTERVAL (k) DAY AS DATE) AS window_end
+  FROM observations o, range(10) AS t(k)
+)
+SELECT c.feed, c.symbol, CAST(window_end - INTERVAL 9 DAY AS DATE) AS window_start, window_end,
+       count(*) AS n, sum(close) AS total, sum(close) / count(*) AS mean
+FROM copies c JOIN last USING (feed, symbol)
+WHERE window_end < last_date
+GROUP BY c.feed, c.symbol, window_end
+"""
+
+JOINED_MEANS_SQL = "WITH" + TICK_PRICES_SQL + """,
+last AS (SELECT feed, symbol, max(date) AS last_date FROM observations GROUP BY feed, symbol),
+short_w AS (
+  SELECT o.feed, o.symbol, CAST(o.date + INTERVAL (k) DAY AS DATE) AS window_end, avg(o.close) AS sma_short
+  FROM observations o, range(10) AS t(k) GROUP BY 1, 2, 3
+),
+long_w AS (
+  SELECT o.feed, o.symbol, CAST(o.date + INTERVAL (k) DAY AS DATE) AS window_end, avg(o.close) AS sma_long
+  FROM observations o, range(40) AS t(k) GROUP BY 1, 2, 3
+)
+SELECT s.feed, s.symbol, s.window_end, sma_short, sma_long
+FROM short_w s JOIN long_w USING (feed, symbol, window_end) JOIN last USING (feed, symbol)
+WHERE s.window_end < last_date
+"""

@@ -9,7 +9,9 @@ from tessera.plans import ticks as PT
 from tessera.sources.readers import read_table_stream
 from tessera.sources.sinks import read_back
 from tessera.streaming import ticks as ST
-from tests.compare import same_rows, spark_rows
+import pytest
+
+from tests.compare import duckdb_rows, same_rows, spark_rows
 from tests.streams import write_parts
 
 TS = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -91,3 +93,19 @@ def test_batch_signals_on_observations(spark):
     obs = spark.createDataFrame(rows, "feed string, symbol string, date date, close double")
     sig = crossovers(obs, keys=["feed", "symbol"]).orderBy("date").collect()
     assert [(r.date.day, r.side) for r in sig] == [(10, "buy"), (11, "sell")]
+
+
+ORACLE_PAIRS = [
+    (PT.parse_ticks, PT.PARSE_TICKS_SQL),
+    (PT.observations, PT.TICK_OBSERVATIONS_SQL),
+    (PT.crossover_signals, PT.TICK_CROSSOVER_SIGNALS_SQL),
+    (PT.feed_quality, PT.TICK_FEED_QUALITY_SQL),
+    (PT.sliding_means_batch, PT.SLIDING_MEANS_SQL),
+    (PT.joined_means_batch, PT.JOINED_MEANS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=[j.__name__ for j, _ in ORACLE_PAIRS])
+def test_tick_jobs_match_reference_sql_on_odd_tables(spark, odd, job, sql):
+    ok, why = same_rows(spark_rows(job(spark, odd)), duckdb_rows(odd, sql)[1])
+    assert ok, why
