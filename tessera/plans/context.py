@@ -189,11 +189,13 @@ def host_crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversation_final_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First user turn as the request and first assistant turn as the answer, per
-    conversation, with the fixed fallback for a missing or blank answer."""
+    conversation, with the fixed fallback for a missing or blank answer. Ties on the turn
+    go to the smallest text; a missing turn or text ranks after every value."""
     conv = read_table(spark, tables_dir, "conversations")
+    first_turn = F.struct(F.col("turn").isNull(), "turn", F.col("text").isNull(), "text")
     firsts = conv.groupBy("conv_id").agg(
-        F.min(F.when(F.col("role") == "user", F.struct("turn", "text"))).alias("_u"),
-        F.min(F.when(F.col("role") == "assistant", F.struct("turn", "text"))).alias("_a"),
+        F.min(F.when(F.col("role") == "user", first_turn)).alias("_u"),
+        F.min(F.when(F.col("role") == "assistant", first_turn)).alias("_a"),
     )
     answer = F.col("_a.text")
     use = T.has_text(answer)
@@ -217,3 +219,98 @@ def streaming_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     arriving = read_table_stream(spark, tables_dir, "help_requests")
     SJ.request_prompts(arriving, stored, f"{out}/prompts", f"{out}/_checkpoint")
     return read_back(spark, f"{out}/prompts", "request_id long, context string, instruction string, prompt string")
+
+
+# Reference SQL (DuckDB dialect) stating what the page-text, context and response queries
+# return; tests compare the Spark jobs with it over the same tables registered as views.
+
+
+def _page_text_sql(html: str) -> str:
+    """The paragraph-text steps as one DuckDB expression over the column ``html``."""
+    cleaned = f"regexp_replace({html}, '(?is)<script\\b.*?</script>|<style\\b.*?</style>|<!--.*?-->', '', 'g')"
+    pieces = f"(regexp_split_to_array({cleaned}, '(?i)<p(?:\\s[^>]*)?>'))[2:]"
+    texts = (
+        f"list_transform({pieces}, lambda x: regexp_replace(regexp_replace(x, "
+        "'(?is)</(?:p|div|article|section|body)\\s*>.*', ''), '<[^>]*>', '', 'g'))"
+    )
+    joined = f"array_to_string({texts}, ' ')"
+    return f"replace(replace(replace(replace({joined}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&amp;', '&')"
+
+
+HAS_TEXT_SQL = "regexp_matches({0}, '[^\\pZ\\t-\\r\\x{{1c}}-\\x{{1f}}\\x{{85}}]')"
+
+PAGE_TEXTS_SQL = f"""
+SELECT DISTINCT page_id, url, {_page_text_sql('html')} AS page_text
+FROM crawl_pages WHERE status = 200
+"""
+
+SHARED_PAGES_TEXT_SQL = f"SELECT page_id, url, {_page_text_sql('html')} AS page_text FROM pages"
+
+HIT_PAGES_SQL = f"""
+SELECT h.hit_id, h.request_id, h.rank, h.page_id, p.page_text
+FROM search_hits h JOIN ({PAGE_TEXTS_SQL}) p USING (page_id)
+"""
+
+REQUEST_CONTEXTS_SQL = f"""
+SELECT r.request_id, count(hp.hit_id) AS n_pages,
+       coalesce(string_agg(coalesce(hp.page_text, ''), chr(10) || chr(10) ORDER BY hp.rank, hp.hit_id)
+                FILTER (WHERE hp.hit_id IS NOT NULL), '') AS context
+FROM help_requests r LEFT JOIN ({HIT_PAGES_SQL}) hp USING (request_id)
+GROUP BY r.request_id
+"""
+
+REQUEST_ROUTING_SQL = f"""
+SELECT request_id, n_pages,
+       CASE WHEN {HAS_TEXT_SQL.format('context')} THEN 'ready' ELSE 'no_context' END AS status
+FROM ({REQUEST_CONTEXTS_SQL})
+"""
+
+FINAL_RESPONSES_SQL = f"""
+WITH routed AS ({REQUEST_ROUTING_SQL}),
+usable AS (
+  SELECT request_id, arg_max(response, (responded_at, response_id)) AS response
+  FROM model_responses WHERE response IS NOT NULL AND {HAS_TEXT_SQL.format('response')}
+  GROUP BY request_id
+)
+SELECT r.request_id, r.status,
+       CASE WHEN r.status = 'ready' AND u.response IS NOT NULL THEN u.response
+            ELSE 'Could not retrieve content from the search results.' END AS final_response,
+       NOT (r.status = 'ready' AND u.response IS NOT NULL) AS used_fallback
+FROM routed r LEFT JOIN usable u USING (request_id)
+"""
+
+REQUEST_OUTCOME_SUMMARY_SQL = f"""
+SELECT status, used_fallback, count(*) AS n_requests FROM ({FINAL_RESPONSES_SQL}) GROUP BY status, used_fallback
+"""
+
+UNANSWERED_READY_SQL = f"""
+WITH final AS ({FINAL_RESPONSES_SQL}),
+attempts AS (SELECT request_id, count(*) AS n_attempts, max(responded_at) AS last_attempt FROM model_responses GROUP BY request_id)
+SELECT f.request_id, coalesce(a.n_attempts, 0) AS n_attempts, a.last_attempt
+FROM final f LEFT JOIN attempts a USING (request_id)
+WHERE f.status = 'ready' AND f.used_fallback
+"""
+
+LATEST_PAGE_BY_URL_SQL = """
+SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id, arg_max(status, (fetched_at, page_id)) AS status,
+       max(fetched_at) AS fetched_at
+FROM crawl_pages GROUP BY url
+"""
+
+CONVERSATION_FINAL_RESPONSES_SQL = f"""
+WITH ranked AS (
+  SELECT conv_id, role, text,
+         row_number() OVER (PARTITION BY conv_id, role ORDER BY turn, text NULLS LAST) AS rn
+  FROM conversations WHERE role IN ('user', 'assistant')
+),
+firsts AS (
+  SELECT u.conv_id, u.text AS request_text, a.text AS answer
+  FROM ranked u LEFT JOIN ranked a ON a.conv_id = u.conv_id AND a.role = 'assistant' AND a.rn = 1
+  WHERE u.role = 'user' AND u.rn = 1
+)
+SELECT conv_id, request_text,
+       CASE WHEN answer IS NOT NULL AND {HAS_TEXT_SQL.format('answer')} THEN answer
+            ELSE 'Could not retrieve content from the search results.' END AS final_response,
+       NOT coalesce(answer IS NOT NULL AND {HAS_TEXT_SQL.format('answer')}, false) AS used_fallback
+FROM firsts
+"""

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from tessera.functions.html import paragraph_text
 from tessera.operators import context as C
 from tessera.plans import context as PC
+import pytest
+
 from tests import pyref
+from tests.compare import duckdb_rows, same_rows, spark_rows
 
 HTML_CASES = [
     ("<p>One <b>two</b></p><div>skip</div><p>three</p>", "One two three"),
@@ -113,3 +116,23 @@ def test_whole_jobs_agree(spark, sf01):
     assert unanswered == fallback_ready
     total = PC.outcome_summary(spark, sf01).agg(F.sum("n_requests")).first()[0]
     assert total == pq.read_metadata(f"{sf01}/help_requests.parquet").num_rows
+
+
+ORACLE_PAIRS = [
+    (PC.page_texts, PC.PAGE_TEXTS_SQL),
+    (PC.shared_pages_text, PC.SHARED_PAGES_TEXT_SQL),
+    (PC.hit_pages, PC.HIT_PAGES_SQL),
+    (PC.request_contexts, PC.REQUEST_CONTEXTS_SQL),
+    (PC.request_routing, PC.REQUEST_ROUTING_SQL),
+    (PC.final_responses, PC.FINAL_RESPONSES_SQL),
+    (PC.outcome_summary, PC.REQUEST_OUTCOME_SUMMARY_SQL),
+    (PC.unanswered_ready, PC.UNANSWERED_READY_SQL),
+    (PC.latest_page_by_url, PC.LATEST_PAGE_BY_URL_SQL),
+    (PC.conversation_final_responses, PC.CONVERSATION_FINAL_RESPONSES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=[j.__name__ for j, _ in ORACLE_PAIRS])
+def test_context_jobs_match_reference_sql_on_odd_tables(spark, odd, job, sql):
+    ok, why = same_rows(spark_rows(job(spark, odd)), duckdb_rows(odd, sql)[1])
+    assert ok, why
