@@ -168,3 +168,69 @@ def streaming_valence(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table_stream(spark, tables_dir, "speech_lines")
     SJ.speech_valence(lines, _lexicon(spark, tables_dir), out, f"{out}/_checkpoint")
     return SJ.current_valence(spark, out)
+
+
+# Reference SQL (DuckDB dialect) for the lexicon and pair-line parsers; tests compare the
+# Spark jobs with it over the same tables registered as views.
+
+WS_CLASS_SQL = "\\pZ\\t-\\r\\x{1c}-\\x{1f}\\x{85}"
+
+LEXICON_LINES_SQL = f"""
+fields AS (
+  SELECT line_no, value, regexp_extract_all(value, '[^{WS_CLASS_SQL}]+') AS f FROM lexicon_lines
+),
+counting AS (
+  SELECT line_no, value, f[1] AS word, TRY_CAST(f[2] AS INTEGER) AS valence FROM fields
+  WHERE len(f) = 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+),
+winners AS (
+  SELECT word, arg_max(valence, line_no) AS valence, max(line_no) AS line_no FROM counting GROUP BY word
+)"""
+
+LEXICON_FROM_LINES_SQL = "WITH" + LEXICON_LINES_SQL + "\nSELECT word, valence, line_no FROM winners"
+
+LEXICON_REJECTS_SQL = "WITH" + LEXICON_LINES_SQL + """
+SELECT l.line_no, l.value,
+       CASE WHEN l.line_no IN (SELECT line_no FROM counting) THEN 'superseded' ELSE 'malformed' END AS reason
+FROM lexicon_lines l WHERE l.line_no NOT IN (SELECT line_no FROM winners)
+"""
+
+PAIR_LINES_SQL = f"""
+stripped AS (
+  SELECT line_id, source, value,
+         string_split(regexp_replace(value, '^[{WS_CLASS_SQL}]+|[{WS_CLASS_SQL}]+$', '', 'g'), chr(9)) AS f
+  FROM pair_lines
+),
+checked AS (
+  SELECT *, regexp_replace(f[2], '^[{WS_CLASS_SQL}]+|[{WS_CLASS_SQL}]+$', '', 'g') AS v FROM stripped
+),
+parsed AS (
+  SELECT line_id, source, value, f[1] AS key, TRY_CAST(v AS BIGINT) AS valence FROM checked
+  WHERE len(f) = 2 AND regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL
+)"""
+
+PAIR_LINES_PARSED_SQL = "WITH" + PAIR_LINES_SQL + "\nSELECT line_id, key, valence FROM parsed"
+
+MALFORMED_PAIR_LINES_SQL = "WITH" + PAIR_LINES_SQL + """
+SELECT line_id, source, value FROM pair_lines WHERE line_id NOT IN (SELECT line_id FROM parsed)
+"""
+
+PAIR_MEAN_BY_KEY_SQL = "WITH" + PAIR_LINES_SQL + """
+SELECT key, sum(valence)::BIGINT AS valence_sum, count(*) AS n_pairs, sum(valence)::DOUBLE / count(*) AS mean_valence
+FROM parsed GROUP BY key
+"""
+
+PAIR_TUPLE_STYLE_SQL = f"""
+WITH cleaned AS (
+  SELECT line_id,
+         replace(replace(replace(lower(regexp_replace(value, '^[{WS_CLASS_SQL}]+|[{WS_CLASS_SQL}]+$', '', 'g')), '(', ''), ')', ''), '''', '') AS s
+  FROM pair_lines
+),
+split AS (
+  SELECT line_id, s[:strpos(s, ',') - 1] AS key,
+         regexp_replace(s[strpos(s, ',') + 1:], '^[{WS_CLASS_SQL}]+|[{WS_CLASS_SQL}]+$', '', 'g') AS rest
+  FROM cleaned WHERE strpos(s, ',') > 0
+)
+SELECT line_id, key, TRY_CAST(rest AS BIGINT) AS valence FROM split
+WHERE regexp_full_match(rest, '[+-]?[0-9]+') AND TRY_CAST(rest AS BIGINT) IS NOT NULL
+"""

@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 from tessera.operators import pairs as P
 from tessera.operators import valence as V
 from tessera.plans import valence as PV
+import pytest
+
 from tests import pyref
+from tests.compare import duckdb_rows, same_rows, spark_rows
 
 
 def _lines(spark, rows):
@@ -119,3 +122,19 @@ def test_pairs_match_python_on_stored_lines(spark, odd):
     assert got_t == want_t
     bad = {r.line_id for r in PV.malformed_pair_lines(spark, odd).collect()}
     assert bad == {r["line_id"] for r in rows} - set(want)
+
+
+ORACLE_PAIRS = [
+    (PV.lexicon, PV.LEXICON_FROM_LINES_SQL),
+    (PV.lexicon_rejects, PV.LEXICON_REJECTS_SQL),
+    (PV.pair_lines_parsed, PV.PAIR_LINES_PARSED_SQL),
+    (PV.malformed_pair_lines, PV.MALFORMED_PAIR_LINES_SQL),
+    (PV.pair_mean_by_key, PV.PAIR_MEAN_BY_KEY_SQL),
+    (PV.tuple_pairs, PV.PAIR_TUPLE_STYLE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ORACLE_PAIRS, ids=[j.__name__ for j, _ in ORACLE_PAIRS])
+def test_parsers_match_reference_sql_on_odd_tables(spark, odd, job, sql):
+    ok, why = same_rows(spark_rows(job(spark, odd)), duckdb_rows(odd, sql)[1])
+    assert ok, why
