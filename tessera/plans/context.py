@@ -314,3 +314,44 @@ SELECT conv_id, request_text,
        NOT coalesce(answer IS NOT NULL AND {HAS_TEXT_SQL.format('answer')}, false) AS used_fallback
 FROM firsts
 """
+
+
+def _tokens_sql(text: str) -> str:
+    """Tokens of a text as one DuckDB expression (same rules as ``functions.text.tokens``)."""
+    no_asides = f"regexp_replace(lower({text}), '\\[[^\\]\\n]*\\]', '', 'g')"
+    return f"regexp_extract_all({no_asides}, '[^[:punct:]\\p{{Nd}}\\pZ\\t-\\r\\x{{1c}}-\\x{{1f}}\\x{{85}}]+')"
+
+
+def _bm25_sql(pages: str, requests: str) -> str:
+    """BM25 top ten per request; ``pages`` yields (page_id, page_text) and ``requests``
+    yields (request_id, question)."""
+    return f"""
+WITH docs AS ({pages}),
+toks AS (SELECT page_id, unnest({_tokens_sql('page_text')}) AS term FROM docs),
+tf AS (SELECT term, page_id, count(*) AS tf FROM toks GROUP BY term, page_id),
+lens AS (SELECT page_id, sum(tf) AS len FROM tf GROUP BY page_id),
+stats AS (SELECT count(*)::DOUBLE AS n, sum(len)::DOUBLE / count(*) AS avgdl FROM lens),
+dfs AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+scores AS (
+  SELECT tf.term, tf.page_id,
+         floor(ln(1.0::DOUBLE + (stats.n - df + 0.5::DOUBLE) / (df + 0.5::DOUBLE)) * tf * 2.2::DOUBLE
+               / (tf + 1.2::DOUBLE * (0.25::DOUBLE + 0.75::DOUBLE * len / stats.avgdl)) * 1000000.0::DOUBLE)::BIGINT AS w
+  FROM tf JOIN dfs USING (term) JOIN lens USING (page_id), stats
+),
+reqs AS ({requests}),
+terms AS (SELECT DISTINCT request_id, unnest(list_distinct({_tokens_sql('question')})) AS term FROM reqs),
+summed AS (SELECT request_id, page_id, sum(w)::BIGINT AS score FROM terms JOIN scores USING (term) GROUP BY request_id, page_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, page_id) AS rank FROM summed)
+SELECT request_id, page_id, rank::INTEGER AS rank, score FROM ranked WHERE rank <= 10
+"""
+
+
+TOP_PAGES_SQL = _bm25_sql(
+    f"SELECT page_id, page_text FROM ({PAGE_TEXTS_SQL})",
+    "SELECT request_id, question FROM help_requests",
+)
+
+BENCHMARK_TOP_PAGES_SQL = _bm25_sql(
+    f"SELECT page_id, page_text FROM ({SHARED_PAGES_TEXT_SQL})",
+    f"SELECT item_id AS request_id, array_to_string(({_tokens_sql('text')})[1:8], ' ') AS question FROM benchmark",
+)

@@ -129,6 +129,8 @@ ORACLE_PAIRS = [
     (PC.unanswered_ready, PC.UNANSWERED_READY_SQL),
     (PC.latest_page_by_url, PC.LATEST_PAGE_BY_URL_SQL),
     (PC.conversation_final_responses, PC.CONVERSATION_FINAL_RESPONSES_SQL),
+    (PC.top_pages, PC.TOP_PAGES_SQL),
+    (PC.benchmark_top_pages, PC.BENCHMARK_TOP_PAGES_SQL),
 ]
 
 
