@@ -33,10 +33,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if not isinstance(x, float) else round(x, 6)) for x in row)
-
-
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x) if not isinstance(x, float) else f"{x:.6e}") for x in r))
