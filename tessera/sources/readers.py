@@ -93,3 +93,25 @@ def read_corpus(spark: SparkSession, path: str, author: str | None = None) -> Da
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text lines with the file they came from: ``file_name, value``."""
     return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of small text files with their 1-based number: ``file_name, line_no, value``.
+
+    Each file is read whole (``wholetext``) so line order is known exactly; meant for
+    files of bounded size such as a lexicon, not for corpora.
+    """
+    whole = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), "value"
+    )
+    parts = F.split("value", "\n", -1)
+    lines = whole.select("file_name", F.size(parts).alias("n"), F.posexplode(parts).alias("pos", "value"))
+    # A final newline ends the last line rather than starting an empty one.
+    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("value") == "")
+    return lines.where(~trailing).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+
+
+def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
+    """Scored pair text files (``key<TAB>integer`` per line): ``line_id, source, value``."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("source"), "value")
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "source", "value")
