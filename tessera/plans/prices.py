@@ -68,8 +68,14 @@ def aligned_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebased_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every symbol's closes rescaled to meet the base symbol on their first shared date."""
-    return PR.rebase(_closes(spark, tables_dir), BASE_SYMBOL)
+    """Every symbol's closes rescaled to meet the base symbol on their first shared date.
+
+    The daily closes are written once under the shared folder and read back, so the size
+    checks on the broadcast sides (the base series, the per-symbol factors) read that small
+    table instead of aggregating the quotes again."""
+    out = run_folder(spark, "rebased_closes")
+    write_table(_closes(spark, tables_dir), f"{out}/closes")
+    return PR.rebase(read_back(spark, f"{out}/closes"), BASE_SYMBOL)
 
 
 def first_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +93,11 @@ def export_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = [BASE_SYMBOL, OTHER_SYMBOL]
     q = _quotes(spark, tables_dir).where(F.col("ts") >= F.lit(START))
     closes = PR.daily_closes(q, symbols).where(F.col("date") >= F.lit(START_DATE))
-    wide = PR.align(closes, symbols)
+    out = run_folder(spark, "export_ticks")
+    # The aligned closes (one row per date) are written once: both the anchor and the
+    # exported rows read that small table instead of aggregating the quotes twice.
+    write_table(PR.align(closes, symbols), f"{out}/aligned")
+    wide = read_back(spark, f"{out}/aligned")
     base_c, other_c = f"{BASE_SYMBOL}_close", f"{OTHER_SYMBOL}_close"
     factor = _anchor_factor(wide, base_c, other_c)
     first = wide.orderBy("date").limit(SESSIONS)
@@ -100,7 +110,6 @@ def export_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     line = F.concat_ws(
         " ", F.date_format("date", "yyyy-MM-dd"), shortest_decimal("base_close"), shortest_decimal("other_rebased")
     )
-    out = run_folder(spark, "export_ticks")
     write_table(rows.select("date", "base_close", "other_rebased", line.alias("line")), f"{out}/rows")
     result = read_back(spark, f"{out}/rows")
     write_lines(result.orderBy("date").coalesce(1), "line", f"{out}/lines")
@@ -153,7 +162,9 @@ def orders_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_rebased(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stand-in series ``O`` aligned with and rebased onto ``F`` from the orders table."""
     closes = PR.stand_in_closes(read_table(spark, tables_dir, "orders")).where(F.col("symbol").isin("F", "O"))
-    wide = PR.align(closes, ["F", "O"])
+    out = run_folder(spark, "orders_rebased")
+    write_table(PR.align(closes, ["F", "O"]), f"{out}/aligned")
+    wide = read_back(spark, f"{out}/aligned")
     factor = _anchor_factor(wide, "F_close", "O_close")
     return wide.select(
         "date", "F_close", "O_close", (F.col("O_close") * F.lit(factor).cast("double")).alias("O_rebased")
