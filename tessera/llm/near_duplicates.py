@@ -53,7 +53,7 @@ def _signatures(width: int):
                 sizes.append(len(tokens))
                 digests.append(int(mixed(mixed(tokens) + np.uint64(len(tokens))).sum(dtype=np.uint64).astype(np.int64)))
                 paths.append(low[: TREES * LEVELS].astype(np.int32))
-                sketches.append(np.packbits(np.unpackbits((low >> 30).astype(np.uint8)[:, None], axis=1)[:, 6:]).tobytes())
+                sketches.append(np.packbits(np.unpackbits(((low >> 8) & 3).astype(np.uint8)[:, None], axis=1)[:, 6:]).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(paths, pa.list_(pa.int32())), pa.array(sketches, pa.binary())],
                 ["id", "n_shingles", "digest", "tokens", "sketch"],
