@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
-#: Notices that pages carry around their text, as patterns on a lower-cased line.
+NOTICE_WORDS = 12
+#: Notices that pages carry around their text, as patterns on a lower-cased line of few words.
 BOILERPLATE = (
     "^(home|menu|login|sign in|subscribe|share this|read more|next page|previous page|back to top)$",
     "^(all rights reserved|copyright \\d{4})",
@@ -31,8 +32,9 @@ def bad_line(line: Column) -> Column:
     bars = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
     marks = F.size(F.filter(words, lambda w: w.rlike("[#*$%&<>]$|[!?]{2,}$")))
     repeats = (n >= 10) & (F.size(F.array_distinct(words)) * 4 < n)
-    notices = F.lower(F.btrim(line, F.lit(SPACE))).rlike("|".join(f"({p})" for p in BOILERPLATE))
-    return (n > 0) & (((bars >= 2) & (bars * 5 >= n)) | (marks * 4 > n) | repeats | notices)
+    marked = line.rlike("[#*$%&<>]|[!?]{2}") & (marks * 4 > n)
+    notices = (n <= NOTICE_WORDS) & F.lower(F.btrim(line, F.lit(SPACE))).rlike("|".join(f"({p})" for p in BOILERPLATE))
+    return (n > 0) & (((bars >= 2) & (bars * 5 >= n)) | marked | repeats | notices)
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text", window: int = 8) -> DataFrame:
