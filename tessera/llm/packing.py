@@ -16,7 +16,7 @@ from tessera.session import ship_package
 
 BUFFER_TOKENS = 4_000_000  # tokens that a task holds while it packs
 ROUND_BINS = 50_000  # underfull bins that one task merges in a round
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
