@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # An optionally signed run of ASCII digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 # A finite decimal number: optional sign, digits, optional fraction and exponent.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-
-MICROS = 1_000_000
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse_integer(c: Column, type_name: str = "bigint") -> Column:
@@ -29,11 +27,6 @@ def parse_finite_double(c: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def to_micros(c: Column) -> Column:
-    """A price rounded to 6 decimals, as an exact count of millionths."""
-    return (c.cast("decimal(18,6)") * F.lit(MICROS)).cast("bigint")
-
-
 def _shortest(values: pd.Series) -> pd.Series:
     out = []
     for v in values:

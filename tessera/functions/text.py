@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # U+2028, U+2029, tab to carriage return, U+001C to U+001F and U+0085.
 WHITESPACE_CLASS = r"\p{Z}\t-\r\x1c-\x1f\x85"
 
-# A bracketed aside: the shortest span from '[' to the next ']' on one line.
-BRACKET_SPAN = r"\[[^\]\n]*\]"
+# A bracketed aside: the shortest span from '[' to the next ']'.
+BRACKET_SPAN = r"\[[^\]]*\]"
 
 # Characters blanked before splitting: the 32 ASCII punctuation marks (Java's POSIX
 # \p{Punct} is ASCII-only), every Unicode decimal digit and the newline.

@@ -167,6 +167,22 @@ def assemble_contexts(requests: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def request_status(requests: DataFrame, hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """``request_id, n_pages, status`` as ``route`` would give them, from one flag per page.
+
+    A context has a non-whitespace character exactly when one of its pages has one, so the
+    page texts stay where they are.
+    """
+    pages = texts.select("page_id", F.coalesce(T.has_text("page_text"), F.lit(False)).alias("_filled"))
+    found = hits.select("request_id", "page_id").join(pages, "page_id").groupBy("request_id")
+    found = found.agg(F.count(F.lit(1)).alias("n_pages"), F.max("_filled").alias("_filled"))
+    return requests.select("request_id").join(found, "request_id", "left").select(
+        "request_id",
+        F.coalesce("n_pages", F.lit(0)).cast("long").alias("n_pages"),
+        F.when(F.col("_filled"), F.lit("ready")).otherwise(F.lit("no_context")).alias("status"),
+    )
+
+
 def route(contexts: DataFrame) -> DataFrame:
     """Add ``status``: ``ready`` when the context has a non-whitespace character."""
     status = F.when(T.has_text("context"), F.lit("ready")).otherwise(F.lit("no_context"))

@@ -56,8 +56,10 @@ def parse_tuple_pairs(lines: DataFrame) -> DataFrame:
 
 def mean_by_key(pairs: DataFrame) -> DataFrame:
     """Per-key ``valence_sum, n_pairs, mean_valence`` (a pooled mean)."""
-    # try_sum: 64-bit values from untrusted lines may overflow; that key then has a null sum.
-    agg = pairs.groupBy("key").agg(
-        F.try_sum("valence").cast("long").alias("valence_sum"), F.count(F.lit(1)).alias("n_pairs")
+    # A sum of 64-bit values may need more than 64 bits: it is then null, but the mean is not.
+    total = F.sum(F.col("valence").cast("decimal(38,0)"))
+    return pairs.groupBy("key").agg(
+        total.try_cast("long").alias("valence_sum"),
+        F.count(F.lit(1)).alias("n_pairs"),
+        (total.cast("double") / F.count(F.lit(1))).alias("mean_valence"),
     )
-    return agg.withColumn("mean_valence", F.col("valence_sum").cast("double") / F.col("n_pairs"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.misc import utc_date
-from tessera.functions.numbers import to_micros
 from tessera.operators.joins import small_side
 
 # Daily closes of one symbol fit comfortably in a broadcast: one row per calendar day.
@@ -137,26 +136,30 @@ def moving_averages(closes: DataFrame, keys: list[str] | None = None, short: int
 def crossovers(closes: DataFrame, keys: list[str] | None = None, short: int = 10, long: int = 40) -> DataFrame:
     """Every observation where the short mean crosses the long one, with both means.
 
-    The gap is judged exactly: closes are rounded to 6 decimals and held as integer
-    millionths, and the sign of ``short_mean - long_mean`` is the sign of
-    ``long * sum_short - short * sum_long``. From observation ``long + 1`` on, a negative
+    The gap is judged exactly: closes are rounded to 6 decimals, and the sign of
+    ``short_mean - long_mean`` is the sign of ``long * sum_short - short * sum_long``. Windows
+    that hold a close of 10^24 or more, where a double has no decimals left, are summed as doubles. From observation ``long + 1`` on, a negative
     previous gap followed by a positive one is a ``buy``, the reverse a ``sell``; a zero
     gap never signals. Returns ``keys..., date, sma_short, sma_long, side``.
     """
     keys = keys or ["symbol"]
     w = _series_window(keys)
     ws, wl = w.rowsBetween(1 - short, 0), w.rowsBetween(1 - long, 0)
-    micro = to_micros(F.col("close"))
+    exact = F.col("close").try_cast("decimal(30,6)")
+    part = F.col("close").cast("double") * 1e-6  # sums of the largest doubles then stay finite
     with_sums = closes.select(
         *keys,
         "date",
         F.row_number().over(w).alias("_n"),
-        F.sum(micro).over(ws).alias("_ss"),
-        F.sum(micro).over(wl).alias("_sl"),
+        F.sum(exact).over(ws).alias("_ss"),
+        F.sum(exact).over(wl).alias("_sl"),
+        (F.count(exact).over(wl) == F.count("close").over(wl)).alias("_exact"),
+        (long * F.sum(part).over(ws) - short * F.sum(part).over(wl)).alias("_rough"),
         F.avg("close").over(ws).alias("sma_short"),
         F.avg("close").over(wl).alias("sma_long"),
     )
-    gap = F.signum(F.lit(long) * F.col("_ss") - F.lit(short) * F.col("_sl"))
+    difference = F.lit(long) * F.col("_ss") - F.lit(short) * F.col("_sl")
+    gap = F.when(F.col("_exact"), F.signum(difference)).otherwise(F.signum("_rough"))
     signed = with_sums.withColumn("_g", gap).withColumn("_pg", F.lag("_g").over(w))
     side = F.when((F.col("_pg") < 0) & (F.col("_g") > 0), F.lit("buy")).when(
         (F.col("_pg") > 0) & (F.col("_g") < 0), F.lit("sell")

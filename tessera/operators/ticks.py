@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from tessera.functions.numbers import parse_finite_double
 
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def classify_ticks(lines: DataFrame) -> DataFrame:

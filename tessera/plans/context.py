@@ -33,8 +33,7 @@ def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _routed(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = read_table(spark, tables_dir, "search_hits")
-    pages = C.hit_pages(hits, _texts(spark, tables_dir))
-    return C.route(C.assemble_contexts(_requests(spark, tables_dir), pages))
+    return C.request_status(_requests(spark, tables_dir), hits, _texts(spark, tables_dir))
 
 
 def page_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,14 +31,15 @@ def _closes(spark: SparkSession, tables_dir: str, symbols: list[str] | None = No
 
 
 def _anchor_factor(wide: DataFrame, base_c: str, other_c: str) -> float | None:
-    """``base / other`` on the earliest date where both have a close (None if never).
+    """``base / other`` on the earliest date where both have a close (None if never, or if
+    ``other`` is zero there).
 
     A single global aggregate whose one-row answer is used as a constant, as a scalar
     subquery would be."""
     row = wide.where(F.col(base_c).isNotNull() & F.col(other_c).isNotNull()).agg(
-        F.min(F.struct("date", (F.col(base_c) / F.col(other_c)).alias("factor"))).alias("_a")
-    ).first()
-    return None if row["_a"] is None else row["_a"]["factor"]
+        F.min(F.struct("date", F.col(base_c).alias("base"), F.col(other_c).alias("other"))).alias("_a")
+    ).first()["_a"]
+    return None if row is None or row["other"] == 0 else float(row["base"]) / float(row["other"])
 
 
 def quotes_for_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def export_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     write_table(rows.select("date", "base_close", "other_rebased", line.alias("line")), f"{out}/rows")
     result = read_back(spark, f"{out}/rows")
-    write_lines(result.orderBy("date").coalesce(1), "line", f"{out}/lines")
+    write_lines(result.repartition(1).sortWithinPartitions("date"), "line", f"{out}/lines")
     return result
 
 

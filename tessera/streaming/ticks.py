@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.functions.numbers import to_micros
 from tessera.operators.ticks import classify_ticks, parse_ticks
 from tessera.session import ship_package
 from tessera.sources.sinks import write_table
@@ -30,7 +30,7 @@ EPOCH = dt.date(1970, 1, 1)
 PRICE_COLUMNS = ["tick_id", "feed", "symbol", "date", "close"]
 
 SIGNAL_SCHEMA = "feed string, symbol string, date date, sma_short double, sma_long double, side string"
-SIGNAL_STATE = "last_day int, n long, micros array<long>, closes array<double>, prev_gap int"
+SIGNAL_STATE = "last_day int, n long, closes array<double>, prev_gap int"
 
 SLIDING_SCHEMA = (
     "feed string, symbol string, window_start date, window_end date, n long, total double, mean double"
@@ -47,6 +47,11 @@ def _date(day: int) -> dt.date:
     return EPOCH + dt.timedelta(days=int(day))
 
 
+def _micros(price: float) -> int:
+    """A price rounded to 6 decimals, as a whole number of millionths of any size."""
+    return int(Decimal(repr(float(price))).scaleb(6).to_integral_value(ROUND_HALF_UP))
+
+
 def _in_arrival_order(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = [p for p in pdfs if len(p)]
     if not frames:
@@ -55,9 +60,8 @@ def _in_arrival_order(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 
 def stream_prices(lines: DataFrame) -> DataFrame:
-    """Streaming parse of tick lines into prices with their arrival time and millionths."""
-    prices = parse_ticks(lines, keep=["arrived_at"])
-    return prices.withColumn("micro", to_micros(F.col("close")))
+    """Streaming parse of tick lines into prices with their arrival time."""
+    return parse_ticks(lines, keep=["arrived_at"])
 
 
 def ingest(lines: DataFrame, out: str, checkpoint: str) -> None:
@@ -81,10 +85,11 @@ def ingest(lines: DataFrame, out: str, checkpoint: str) -> None:
 def _signals(key, pdfs: Iterator[pd.DataFrame], state: GroupState, short: int, long: int):
     feed, symbol = key
     if state.exists:
-        last_day, n, micros, closes, prev_gap = state.get
-        micros, closes = list(micros), list(closes)
+        last_day, n, closes, prev_gap = state.get
+        closes = list(closes)
     else:
-        last_day, n, micros, closes, prev_gap = None, 0, [], [], None
+        last_day, n, closes, prev_gap = None, 0, [], None
+    micros = [_micros(c) for c in closes]
     rows = []
     batch = _in_arrival_order(pdfs)
     for rec in batch.itertuples(index=False):
@@ -92,7 +97,7 @@ def _signals(key, pdfs: Iterator[pd.DataFrame], state: GroupState, short: int, l
         if last_day is not None and day <= last_day:
             continue
         last_day, n = day, n + 1
-        micros.append(int(rec.micro))
+        micros.append(_micros(rec.close))
         closes.append(float(rec.close))
         micros, closes = micros[-long:], closes[-long:]
         gap = None
@@ -104,7 +109,7 @@ def _signals(key, pdfs: Iterator[pd.DataFrame], state: GroupState, short: int, l
                 if side:
                     rows.append((feed, symbol, _date(day), sum(closes[-short:]) / short, sum(closes) / long, side))
         prev_gap = gap
-    state.update((last_day, n, micros, closes, prev_gap))
+    state.update((last_day, n, closes, prev_gap))
     if rows:
         yield pd.DataFrame(rows, columns=["feed", "symbol", "date", "sma_short", "sma_long", "side"])
 

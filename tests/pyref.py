@@ -4,15 +4,27 @@ expressions on whole stored tables."""
 from __future__ import annotations
 
 import re
-import string
-
-BRACKET = re.compile(r"\[.*?\]")
-BLANKED = re.compile("[%s\\d\\n]" % re.escape(string.punctuation))
+import unicodedata
 
 
 def clean(text: str) -> str:
-    text = BRACKET.sub("", text.lower())
-    return BLANKED.sub(" ", text)
+    """The lower-cased text without bracketed asides, one character at a time.
+
+    An aside runs from an opening bracket to the next closing one, if there is one. ASCII
+    punctuation and symbols, decimal digits of any script and newlines become spaces.
+    """
+    text, out, at = text.lower(), [], 0
+    while at < len(text):
+        char = text[at]
+        closing = text.find("]", at) if char == "[" else -1
+        if closing >= 0:
+            at = closing + 1
+            continue
+        kind = unicodedata.category(char)
+        blank = kind == "Nd" or char == "\n" or (char.isascii() and kind[0] in "PS")
+        out.append(" " if blank else char)
+        at += 1
+    return "".join(out)
 
 
 def tokens(text: str | None) -> list[str]:
@@ -47,16 +59,13 @@ def pair_line(value: str):
 
 
 def tuple_line(value: str):
-    s = value.strip().lower()
-    for ch in "()'":
-        s = s.replace(ch, "")
-    if "," not in s:
-        return None
-    key, rest = s.split(",", 1)
-    rest = rest.strip()
-    if not signed_digits(rest) or not fits(int(rest), 64):
-        return None
-    return key, int(rest)
+    """(key, valence) of a line such as ``('Key', 3)``, else None."""
+    bare = value.strip().lower().translate({ord(mark): None for mark in "()'"})
+    key, comma, number = bare.partition(",")
+    number = number.strip()
+    if comma and signed_digits(number) and fits(int(number), 64):
+        return key, int(number)
+    return None
 
 
 NON_CONTENT = re.compile(r"<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->", re.I | re.S)

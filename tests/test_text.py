@@ -9,7 +9,7 @@ from tests import pyref
 TOKEN_CASES = [
     ("th[x]e end", ["the", "end"]),
     ("[the applause] a", ["a"]),
-    ("[the\nand]", ["the", "and"]),
+    ("[the\nand] a", ["a"]),
     ("[a [the] and] there", ["and", "there"]),
     ("there's a2and", ["there", "s", "a", "and"]),
     ("the_and$the", ["the", "and", "the"]),
