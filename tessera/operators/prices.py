@@ -138,7 +138,8 @@ def crossovers(closes: DataFrame, keys: list[str] | None = None, short: int = 10
 
     The gap is judged exactly: closes are rounded to 6 decimals, and the sign of
     ``short_mean - long_mean`` is the sign of ``long * sum_short - short * sum_long``. Windows
-    that hold a close of 10^24 or more, where a double has no decimals left, are summed as doubles. From observation ``long + 1`` on, a negative
+    that hold a close of 10^24 or more, where a double has no decimals left, are summed as doubles;
+    there a gap below 10^-12 of the prices is rounding noise and counts as zero. From observation ``long + 1`` on, a negative
     previous gap followed by a positive one is a ``buy``, the reverse a ``sell``; a zero
     gap never signals. Returns ``keys..., date, sma_short, sma_long, side``.
     """
@@ -154,12 +155,15 @@ def crossovers(closes: DataFrame, keys: list[str] | None = None, short: int = 10
         F.sum(exact).over(ws).alias("_ss"),
         F.sum(exact).over(wl).alias("_sl"),
         (F.count(exact).over(wl) == F.count("close").over(wl)).alias("_exact"),
-        (long * F.sum(part).over(ws) - short * F.sum(part).over(wl)).alias("_rough"),
+        (long * F.sum(part).over(ws)).alias("_rs"),
+        (short * F.sum(part).over(wl)).alias("_rl"),
         F.avg("close").over(ws).alias("sma_short"),
         F.avg("close").over(wl).alias("sma_long"),
     )
     difference = F.lit(long) * F.col("_ss") - F.lit(short) * F.col("_sl")
-    gap = F.when(F.col("_exact"), F.signum(difference)).otherwise(F.signum("_rough"))
+    rough = F.col("_rs") - F.col("_rl")
+    rough = F.when(F.abs(rough) > F.abs("_rl") * 1e-12, F.signum(rough)).otherwise(0.0)
+    gap = F.when(F.col("_exact"), F.signum(difference)).otherwise(rough)
     signed = with_sums.withColumn("_g", gap).withColumn("_pg", F.lag("_g").over(w))
     side = F.when((F.col("_pg") < 0) & (F.col("_g") > 0), F.lit("buy")).when(
         (F.col("_pg") > 0) & (F.col("_g") < 0), F.lit("sell")
