@@ -55,6 +55,11 @@ def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lexicon(spark, tables_dir)
 
 
+def lexicon_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of the loaded lexicon have each valence: ``valence, n_words``."""
+    return _lexicon(spark, tables_dir).groupBy("valence").agg(F.count(F.lit(1)).alias("n_words"))
+
+
 def lexicon_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon lines that supply no entry, with the reason."""
     return V.lexicon_rejects(read_table(spark, tables_dir, "lexicon_lines"))

@@ -9,6 +9,7 @@ from tessera.operators.pairs import mean_by_key
 from tessera.operators.prices import crossovers
 from tessera.operators.ticks import classify_ticks
 from tessera.plans.prices import _anchor_factor
+from tessera.plans.valence import lexicon_histogram
 from tessera.streaming.ticks import _micros
 
 START = dt.date(2020, 1, 1)
@@ -54,3 +55,10 @@ def test_mean_of_pairs_whose_sum_needs_more_than_64_bits(spark):
     top = 2**63 - 1
     row = mean_by_key(spark.createDataFrame([("k", top), ("k", top)], "key string, valence long")).first()
     assert (row.valence_sum, row.n_pairs, row.mean_valence) == (None, 2, float(top))
+
+
+def test_a_word_counts_once_under_its_last_valence(spark, tmp_path):
+    lines = ["good\t3", "bad\t-3", "fine\t2", "good\t2", "two words\t1", "none"]
+    rows = spark.createDataFrame(list(enumerate(lines, 1)), "line_no int, value string")
+    rows.write.parquet(str(tmp_path / "lexicon_lines.parquet"))
+    assert sorted(map(tuple, lexicon_histogram(spark, str(tmp_path)).collect())) == [(-3, 1), (2, 2)]
