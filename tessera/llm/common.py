@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.session import run_folder, table_path
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+SLICE_BYTES = 1 << 21
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,12 +38,60 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+_IS_LETTER = np.array([b not in b" \t\n\x0b\f\r" for b in range(256)])
+#: A value for each byte, the same for both cases of A-Z and nothing for white space.
+_BYTE_VALUES = mixed(mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1))) * _IS_LETTER
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the text's words in order: A-Z lower-cased, split at ASCII white space."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def hashed_texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of all words of a column of texts, some megabytes of whole texts at a time.
+
+    Gives the first row, its texts' UTF-8 bytes, each text's place there with the end of the
+    last, and each word's place and 64-bit hash. Words are those of ``word_hashes``; the hashes
+    are others: a polynomial over the word's bytes, taken for all words at once.
+    """
+    column = column.cast(pa.large_string()).fill_null("")
+    _, places, data = column.buffers()
+    if not len(column) or data is None:
+        return
+    places = np.frombuffer(places, np.int64)[column.offset : column.offset + len(column) + 1]
+    data, row = np.frombuffer(data, np.uint8), 0
+    while row < len(column):
+        end = max(row + 1, int(np.searchsorted(places, places[row] + SLICE_BYTES, "right")) - 1)
+        part, bounds = data[places[row] : places[end]], places[row : end + 1] - places[row]
+        letter = _IS_LETTER[part]
+        opens = letter.copy()
+        opens[1:] &= ~letter[:-1]
+        inner = bounds[:-1][bounds[:-1] < len(part)]
+        opens[inner] = letter[inner]
+        starts = np.flatnonzero(opens)
+        if len(starts):
+            powers = _powers(len(part), int(_MIX))
+            sums = np.add.reduceat(_BYTE_VALUES[part] * powers, starts)
+            yield row, part, bounds, starts, mixed(sums * _powers(len(part), pow(int(_MIX), -1, 1 << 64))[starts])
+        else:
+            yield row, part, bounds, starts, np.empty(0, np.uint64)
+        row = end
+
+
+@lru_cache(maxsize=4)
+def _power_table(bits: int, base: int) -> np.ndarray:
+    table = np.full(1 << bits, base, np.uint64)
+    table[0] = 1
+    return np.cumprod(table, dtype=np.uint64)
+
+
+def _powers(n: int, base: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` as unsigned 64-bit values."""
+    return _power_table(max(n, SLICE_BYTES).bit_length(), base)[:n]
+
+
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of each run of ``width`` words, in order; a shorter text is one run of all its words."""
     width = min(width, len(words))

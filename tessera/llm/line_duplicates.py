@@ -6,86 +6,107 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import by_group, in_tiles, linked_groups, mixed, stored, whole_groups
+from tessera.llm.common import by_group, hashed_texts, in_tiles, linked_groups, mixed, stored, whole_groups
 from tessera.llm.components import connected_components
 from tessera.session import ship_package
 
-COUNTERS = 1 << 16  # word counts are kept by hash in this many counters, whatever the corpus
-SLICE_WORDS = 500_000
+COUNTERS = 1 << 18  # shingles are counted by hash in this many counters, whatever the corpus
 GROUP_LINES = 2048  # most lines that are compared exhaustively at once
 
-Slice = tuple[list, np.ndarray, np.ndarray, np.ndarray]
+Slice = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _long_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[Slice]:
     """Lines of at least ``min_words`` words: their documents, numbers, word counts and word hashes."""
-    ids, numbers, counts, words = [], [], [], []
-
-    def taken() -> Slice:
-        return ids, np.array(numbers, np.int32), np.array(counts, np.int64), np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
     for batch in batches:
-        for key, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-            for number, line in enumerate((text.as_py() or "").encode("utf-8", "surrogatepass").lower().split(b"\n")):
-                found = line.split()
-                if len(found) >= min_words:
-                    ids.append(key)
-                    numbers.append(number)
-                    counts.append(len(found))
-                    words += found
-            if len(words) > SLICE_WORDS:
-                yield taken()
-                ids, numbers, counts, words = [], [], [], []
-    yield taken()
-
-
-def _word_counts(min_words: int):
+        ids = batch.column("id").to_numpy()
+        for row, data, bounds, starts, words in hashed_texts(batch.column("text")):
+            # A line starts with each text and after each line feed; one that ends a text comes before the next text.
+            feeds, n = np.flatnonzero(data == 10), len(bounds) - 1
+            begins = np.concatenate([feeds + 1, bounds[:-1]])
+            owner = np.concatenate([np.searchsorted(bounds, feeds, "right") - 1, np.arange(n)])
+            opening = np.arange(len(begins)) >= len(feeds)
+            order = np.argsort(begins, kind="stable")
+            begins, owner, opening = begins[order], owner[order], opening[order]
+            numbers = np.arange(len(begins)) - np.flatnonzero(opening)[owner]
+            counts = np.diff(np.append(np.searchsorted(starts, begins), len(starts)))
+            long = counts >= min_words
+            yield ids[row + owner[long]], numbers[long].astype(np.int32), counts[long], words[np.repeat(long, counts)]
+
+
+def _line_shingles(counts: np.ndarray, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lines' shingles in order, and the line of each."""
+    owner, n = np.repeat(np.arange(len(counts), dtype=np.uint64), counts), max(0, len(words) - width + 1)
+    tokens = words[:n].copy()
+    for i in range(1, width):
+        tokens = mixed(tokens) + words[i : i + n]
+    inside = owner[:n] == owner[width - 1 :]
+    return mixed(tokens[inside]), owner[:n][inside]
+
+
+def _counter(tokens: np.ndarray) -> np.ndarray:
+    return (tokens % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _shingle_counts(min_words: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
-        for _, _, _, words in _long_lines(batches, min_words):
-            total += np.bincount((words % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        for _, _, counts, words in _long_lines(batches, min_words):
+            if len(counts):
+                total += np.bincount(_counter(_line_shingles(counts, words, width)[0]), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
 
     return run
 
 
-def _token_lists(commonness: np.ndarray, min_words: int, width: int):
+def commonness_levels(counts: np.ndarray) -> np.ndarray:
+    """Counts as levels from 0 to 255, sixteen to each doubling above the smallest count."""
+    scale = 16 * np.log2(np.maximum(counts, 1))
+    return np.clip(scale - scale.min(), 0, 255).astype(np.uint8)
+
+
+def _token_lists(commonness: np.ndarray, min_words: int, width: int, percent: int):
     """Each line's distinct shingles, rarest first; lines equal in them share the name ``line``.
 
-    A shingle is as common as its words together. Equal shingles hold equal words, so all
-    lines order their tokens alike, which is what makes the prefix filter exact.
+    All lines order their tokens alike, by how full their counters are, which is what makes the
+    prefix filter exact. A passage that many lines quote fills its counters, so its tokens come
+    last and don't make candidates of lines that share nothing else. ``rarest``
+    names the tokens of that prefix by 64 bits, since they are looked up in the whole corpus;
+    32 bits do for comparing two lines.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, numbers, counts, words in _long_lines(batches, min_words):
-            if not ids:
+            if not len(ids):
                 continue
-            owner, n = np.repeat(np.arange(len(ids), dtype=np.uint64), counts), max(0, len(words) - width + 1)
-            tokens, common, level = words[:n].copy(), np.zeros(n, np.uint64), commonness[(words % np.uint64(COUNTERS)).astype(np.int64)]
-            for i in range(width):
-                tokens = mixed(tokens) + words[i : i + n]
-                common += level[i : i + n]
-            inside = owner[:n] == owner[width - 1 :]
-            keys = (owner[:n] << np.uint64(40) | np.minimum(common, np.uint64(255)) << np.uint64(32) | mixed(tokens) >> np.uint64(32))[inside]
-            keys.sort()
-            keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
+            tokens, owner = _line_shingles(counts, words, width)
+            keys = owner << np.uint64(40) | commonness[_counter(tokens)].astype(np.uint64) << np.uint64(32) | tokens >> np.uint64(32)
+            order = np.argsort(keys)
+            order = order[np.concatenate([[True], np.diff(keys[order]) != 0])]
+            keys, tokens = keys[order], tokens[order]
             starts = np.searchsorted(keys >> np.uint64(40), np.arange(len(ids), dtype=np.uint64))
             sizes = np.diff(np.append(starts, len(keys)))
             names = np.add.reduceat(mixed(mixed(keys & np.uint64((1 << 40) - 1)) + np.uint64(1)), starts).view(np.int64)
             new = np.zeros(len(ids), bool)
             new[np.unique(names, return_index=True)[1]] = True
-            values = (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)[np.repeat(new, sizes)]
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes * new)]).astype(np.int32)), pa.array(values))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers), pa.array(names), pa.array(sizes.astype(np.int32)), lists], ["id", "number", "line", "n", "tokens"])
+            differing = sizes - -(-sizes * percent // 100) + 1
+            early = np.arange(len(keys)) - np.repeat(starts, sizes) < np.repeat(differing * new, sizes)
+            lists = _lists((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)[np.repeat(new, sizes)], sizes * new)
+            rarest = _lists(tokens[early].view(np.int64), differing * new)
+            columns = [pa.array(ids, pa.int64()), pa.array(numbers), pa.array(names), pa.array(sizes.astype(np.int32)), lists, rarest]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "number", "line", "n", "tokens", "rarest"])
 
     return run
 
 
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
+
+
 def _alike(percent: int):
     """Groups of lines that are linked by their whole token sets."""
 
@@ -138,14 +159,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError("min_words must not be below width")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = texts.filter("id IS NOT NULL AND text IS NOT NULL")
-    counts = known.mapInArrow(_word_counts(min_words), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    commonness = np.zeros(COUNTERS, np.uint64)
-    for counter, n in counts.collect():  # COUNTERS rows at most
-        commonness[counter] = int(n).bit_length()
-    lines = stored(known.mapInArrow(_token_lists(commonness, min_words, width), "id long, number int, line long, n int, tokens array<int>"), "line-tokens")
-
-    prefix = F.slice("tokens", 1, F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    tokens = lines.filter(F.size("tokens") > 0).select("line", "n", F.explode(prefix).alias("token"))
+    counts = known.mapInArrow(_shingle_counts(min_words, width), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    found = counts.toPandas()  # COUNTERS rows at most
+    filled = np.zeros(COUNTERS, np.int64)
+    filled[found["counter"]] = found["n"]
+    commonness = commonness_levels(filled)
+    lines = stored(known.mapInArrow(_token_lists(commonness, min_words, width, percent), "id long, number int, line long, n int, tokens array<int>, rarest array<long>"), "line-tokens")
+
+    tokens = lines.select("line", "n", F.explode("rarest").alias("token"))
     order = Window.partitionBy("token").orderBy("n", "line")
     near = tokens.select("line", "n", F.lag("line").over(order).alias("other"), F.lag("n").over(order).alias("other_n"))
     near = near.filter((F.col("line") != F.col("other")) & (100 * F.col("other_n") >= percent * F.col("n")))
