@@ -42,30 +42,45 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-class WordTokenizer:
-    """Token ids of texts, remembering those of words already met.
+class WordTokenizer(dict):
+    """Token ids of texts as little-endian unsigned 32-bit integers, remembering words already met.
 
-    It fits tokenizers that never join characters across a space or a line feed.
+    Most tokenizers that mark word ends lower-case letters and never join characters across
+    white space, or a word and the comma or stop after it. For those, a text's ids are its
+    words' ids. A trial text tells; under any other tokenizer whole texts are encoded.
     """
 
+    _TRIAL = "So it's plain, Mr. Öl: 12 CATS (don't) sat...\nÉte, ok.  End"
+
     def __init__(self, spec: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.by_word = self._joined(self._TRIAL) == self._encoded(self._TRIAL)
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            found = np.array([t.id for t in self.model.tokenize(word.lower())], "<u4").tobytes()
+        elif word[-1:] in (",", ".") and word[-2:-1].isalpha():
+            found = self[word[:-1]] + self[word[-1]]
+        else:
+            found = self._encoded(word)
+        self[word] = found
+        return found
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _joined(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([self.known[w] for w in words])
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return self._joined(text) if self.by_word else self._encoded(text)
 
 
 def _packed_locally(spec: str, end_id: int, capacity: int, slack: int, id_type: pa.DataType):

@@ -1,5 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
+from tessera.llm.common import hashed_texts, word_hashes
 from tessera.llm.components import connected_components
 from tessera.llm.line_duplicates import drop_repeated_lines, repeated_lines
 from tessera.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -33,6 +35,13 @@ def test_near_duplicates_link_at_exactly_three_quarters(spark):
     assert found == {1: 1, 3: 3}
 
 
+def test_words_hashed_in_bulk_are_those_of_single_texts():
+    texts = ["", None, "A b\ta", "a", "\n", " é\r\x0bÉ ", "x" * 5000 + " B", None, "b"] + [prose(i, 9) for i in range(9)]
+    bulk = np.concatenate([part[4] for part in hashed_texts(pa.array(["left out", *texts])[1:])])
+    single = np.concatenate([word_hashes(t) for t in texts])
+    assert np.array_equal(np.unique(bulk, return_inverse=True)[1][:, None] == np.unique(bulk, return_inverse=True)[1], single[:, None] == single)
+
+
 def test_repeated_lines(spark):
     line = prose(1, 40)
     near = line.replace(line.split()[39], "edited")

@@ -8,7 +8,7 @@ from tessera.llm.chat import format_conversations, read_turns
 from tessera.llm.language import identify_language, learn_profiles
 from tessera.llm.licenses import evaluate, postfix, scan_licenses
 from tessera.llm.mixing import cycle, in_mixed_order, mix_sources
-from tessera.llm.packing import best_fit, pack_documents
+from tessera.llm.packing import WordTokenizer, best_fit, pack_documents
 from tessera.llm.quality_model import STATISTICS, fit_rules, quality_statistics
 from tessera.llm.quality_rules import apply_quality_rules, keep_clean
 from tests.llm.rows import DOCS, odd_documents, prose
@@ -69,6 +69,19 @@ def test_best_fit_takes_the_fullest_bin_that_holds_an_item():
     assert sorted(map(sorted, best_fit([6, 5, 4, 5, 3], 10))) == [[0, 2], [1, 3], [4]]
 
 
+def test_word_ids_equal_whole_text_ids():
+    """Made-up odd texts; the second tokenizer joins spaces to words, so it must get whole texts."""
+    odd = ["", " ", "A, b.", "<|endoftext|>, x", "İstanbul ΣΑΣ. é,", "a\tb, c.\r\n", "...a.,b", "\x00 \x1f", "don't, 'S. I'M.", "x" * 3000, prose(3, 50)]
+    for name, by_word in (("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        with open(path, encoding="utf-8") as f:
+            words = WordTokenizer(f.read())
+        assert words.by_word == by_word
+        whole = Tokenizer.from_file(path)
+        for text in odd:
+            assert np.frombuffer(words.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([r for r in odd_documents() if r[0] != 8] + [(20, prose(9, 3000) + "\n<|endoftext|> Ünï 's", "a", "x")], DOCS)
