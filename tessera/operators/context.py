@@ -271,3 +271,20 @@ def host_summary(crawl: DataFrame) -> DataFrame:
         F.count(F.when(F.col("status") == 200, 1)).alias("n_ok"),
         F.countDistinct("url").alias("n_urls"),
     )
+
+
+def ranking_recall(requests: DataFrame, expected: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Share of the expected pages that a ranking finds: ``request_id, n_service, n_own, n_both, recall``.
+
+    ``expected`` and ``ranked`` hold ``request_id, page_id``; repeats count once. Every request
+    keeps a row, with a null recall where no page was expected.
+    """
+    found = expected.select("request_id", "page_id", F.lit(1).alias("service"), F.lit(0).alias("own")).unionByName(
+        ranked.select("request_id", "page_id", F.lit(0).alias("service"), F.lit(1).alias("own"))
+    )
+    pages = found.groupBy("request_id", "page_id").agg(F.max("service").alias("service"), F.max("own").alias("own"))
+    counts = pages.groupBy("request_id").agg(
+        F.sum("service").alias("n_service"), F.sum("own").alias("n_own"), F.sum(F.col("service") * F.col("own")).alias("n_both")
+    )
+    out = requests.select("request_id").join(counts, "request_id", "left").fillna(0, ["n_service", "n_own", "n_both"])
+    return out.withColumn("recall", F.when(F.col("n_service") > 0, F.col("n_both") / F.col("n_service")))

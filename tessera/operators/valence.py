@@ -123,8 +123,10 @@ def top_words(scored: DataFrame, key: str, k: int = 10) -> DataFrame:
     return ranked.select(key, F.col("rank").cast("int").alias("rank"), "word", "n", "valence")
 
 
-def approx_distinct_words(tokens: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated vocabulary size per key (HyperLogLog++; ``rsd`` relative standard error)."""
-    return tokens.groupBy(key).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")
-    )
+def distinct_words(tokens: DataFrame, key: str) -> DataFrame:
+    """Vocabulary size per key.
+
+    Words are made distinct before the shuffle, so it carries each task's vocabulary and not
+    its tokens. A sketch would be smaller, but is off by whole words for small vocabularies.
+    """
+    return tokens.groupBy(key).agg(F.count_distinct("word").cast("double").alias("distinct_words"))

@@ -77,6 +77,13 @@ def top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.rank_pages(C.query_terms(_requests(spark, tables_dir)), index, TOP_K)
 
 
+def ranking_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the search service's stored pages the own ranking finds, per request."""
+    stored = C.successful_pages(_crawl(spark, tables_dir)).select("page_id")
+    service = read_table(spark, tables_dir, "search_hits").join(stored, "page_id", "left_semi")
+    return C.ranking_recall(_requests(spark, tables_dir), service, top_pages(spark, tables_dir))
+
+
 def benchmark_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BM25 top ten shared pages for benchmark items used as requests (the question is
     the item's first eight tokens)."""

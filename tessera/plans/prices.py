@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import shortest_decimal
 from tessera.operators import prices as PR
+from tessera.operators.ticks import classify_ticks
 from tessera.session import run_folder, ship_package
 from tessera.sources.readers import read_table, read_table_stream
 from tessera.sources.sinks import read_back, write_lines, write_table
@@ -117,6 +118,36 @@ def export_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def export_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export all symbols' closes from the start date as tick lines and check what reads back."""
+    quotes = _quotes(spark, tables_dir).where(F.col("ts") >= F.lit(START))
+    return compare_exported(spark, PR.daily_closes(quotes).where(F.col("date") >= F.lit(START_DATE)), BASE_SYMBOL)
+
+
+def compare_exported(spark: SparkSession, closes: DataFrame, base: str) -> DataFrame:
+    """Write ``closes`` as tick lines against ``base``, a folder of text per symbol, and set the
+    values parsed from the written lines beside those they came from."""
+    ship_package(spark)
+    out = run_folder(spark, "export_round_trip")
+    write_table(closes, f"{out}/closes")
+    closes = read_back(spark, f"{out}/closes")
+    base_closes = closes.where(F.col("symbol") == base).select("date", F.col("close").alias("base_close"))
+    rows = PR.rebase(closes, base).join(base_closes, "date", "left")
+    rows = rows.select("symbol", "date", "base_close", F.col("rebased").alias("other_rebased"))
+    finite = [F.when(F.abs(c) < float("inf"), F.col(c)) for c in ("base_close", "other_rebased")]
+    line = F.concat_ws(" ", F.date_format("date", "yyyy-MM-dd"), *(shortest_decimal(c) for c in finite))
+    write_table(rows.withColumn("line", line), f"{out}/rows")
+    rows = read_back(spark, f"{out}/rows")
+    lines = rows.select("symbol", F.col("line").alias("value")).repartition("symbol")
+    lines.write.partitionBy("symbol").text(f"{out}/lines")
+
+    written = spark.read.schema("value string, symbol string").text(f"{out}/lines")
+    parsed = classify_ticks(written).select("symbol", "date", F.col("p1").alias("read_base"), F.col("p2").alias("read_other"))
+    same = F.col("base_close").eqNullSafe(F.col("read_base")) & F.col("other_rebased").eqNullSafe(F.col("read_other"))
+    found = rows.join(parsed.withColumn("read", F.lit(True)), ["symbol", "date"], "left")
+    return found.select(*rows.columns, "read_base", "read_other", (F.col("read").isNotNull() & same).alias("same"))
+
+
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 10- and 40-observation means for every symbol and date."""
     return PR.moving_averages(_closes(spark, tables_dir))

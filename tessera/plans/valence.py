@@ -113,8 +113,8 @@ def top_words_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_words_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated vocabulary size per author (within 1% typical relative error)."""
-    return V.approx_distinct_words(_author_tokens(spark, tables_dir), "author")
+    """Vocabulary size per author."""
+    return V.distinct_words(_author_tokens(spark, tables_dir), "author")
 
 
 def source_valence(spark: SparkSession, tables_dir: str) -> DataFrame:

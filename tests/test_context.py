@@ -138,3 +138,11 @@ ORACLE_PAIRS = [
 def test_context_jobs_match_reference_sql_on_odd_tables(spark, odd, job, sql):
     ok, why = same_rows(spark_rows(job(spark, odd)), duckdb_rows(odd, sql)[1])
     assert ok, why
+
+
+def test_ranking_recall(spark):
+    requests = spark.createDataFrame([(1,), (2,), (3,)], "request_id long")
+    expected = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (3, 12), (9, 10)], "request_id long, page_id long")
+    ranked = spark.createDataFrame([(1, 11), (1, 13), (2, 10)], "request_id long, page_id long")
+    found = sorted(map(tuple, C.ranking_recall(requests, expected, ranked).collect()))
+    assert found == [(1, 2, 2, 1, 0.5), (2, 0, 1, 0, None), (3, 1, 0, 0, 0.0)]

@@ -112,3 +112,17 @@ def test_tick_export_lines_read_back(spark, sf01):
         for text, value in ((a, r.base_close), (b, r.other_rebased)):
             assert (text == "nan" and value is None) or float(text) == value
             assert text == "nan" or ("e" not in text and "." in text)
+
+
+def test_exported_lines_read_back(spark):
+    """Made-up closes: a gap in the base series, a symbol without a shared date and an endless price."""
+    days = [dt.date(2020, 3, d) for d in (10, 11, 12)]
+    rows = [("B", days[0], 0.1), ("B", days[1], 3.0), (" a", days[1], 7.0), (" a", days[2], 1e-7), ("007", days[2], 5.0), ("x", days[0], 1e-300), ("x", days[1], 1e300)]
+    found = PP.compare_exported(spark, spark.createDataFrame(rows, "symbol string, date date, close double"), "B").collect()
+    got = {(r.symbol, r.date.day): (r.line, r.read_base, r.read_other, r.same) for r in found}
+    assert len(found) == len(got) == len(rows)
+    assert got["B", 10] == ("2020-03-10 0.1 0.1", 0.1, 0.1, True)
+    assert got[" a", 11] == ("2020-03-11 3.0 3.0", 3.0, 3.0, True)
+    assert got[" a", 12][1:] == (None, 1e-7 * (3.0 / 7.0), True)
+    assert got["007", 12] == ("2020-03-12 nan nan", None, None, True)
+    assert got["x", 11] == ("2020-03-11 3.0 nan", 3.0, None, False)
