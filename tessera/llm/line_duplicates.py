@@ -19,8 +19,8 @@ GROUP_LINES = 2048  # most lines that are compared exhaustively at once
 Slice = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _long_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[Slice]:
-    """Lines of at least ``min_words`` words: their documents, numbers, word counts and word hashes."""
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
+    """Lines that have words: their documents, numbers, word counts and word hashes."""
     for batch in batches:
         ids = batch.column("id").to_numpy()
         for row, data, bounds, starts, words in hashed_texts(batch.column("text")):
@@ -33,28 +33,35 @@ def _long_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[S
             begins, owner, opening = begins[order], owner[order], opening[order]
             numbers = np.arange(len(begins)) - np.flatnonzero(opening)[owner]
             counts = np.diff(np.append(np.searchsorted(starts, begins), len(starts)))
-            long = counts >= min_words
-            yield ids[row + owner[long]], numbers[long].astype(np.int32), counts[long], words[np.repeat(long, counts)]
+            filled = counts > 0
+            yield ids[row + owner[filled]], numbers[filled].astype(np.int32), counts[filled], words
 
 
 def _line_shingles(counts: np.ndarray, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lines' shingles in order, and the line of each."""
+    """Hashes of the lines' shingles, and the line of each; a shorter line is one shingle of all its words."""
     owner, n = np.repeat(np.arange(len(counts), dtype=np.uint64), counts), max(0, len(words) - width + 1)
     tokens = words[:n].copy()
     for i in range(1, width):
         tokens = mixed(tokens) + words[i : i + n]
     inside = owner[:n] == owner[width - 1 :]
-    return mixed(tokens[inside]), owner[:n][inside]
+    short = np.flatnonzero(counts < width)
+    starts, sizes = (np.cumsum(counts) - counts)[short], counts[short]
+    whole = words[starts]
+    for i in range(1, width - 1):
+        more = sizes > i
+        whole[more] = mixed(whole[more]) + words[starts[more] + i]
+    whole = mixed(mixed(whole) + sizes.astype(np.uint64))
+    return np.concatenate([mixed(tokens[inside]), whole]), np.concatenate([owner[:n][inside], short.astype(np.uint64)])
 
 
 def _counter(tokens: np.ndarray) -> np.ndarray:
     return (tokens % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def _shingle_counts(min_words: int, width: int):
+def _shingle_counts(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
-        for _, _, counts, words in _long_lines(batches, min_words):
+        for _, _, counts, words in _lines(batches):
             if len(counts):
                 total += np.bincount(_counter(_line_shingles(counts, words, width)[0]), minlength=COUNTERS)
         used = np.flatnonzero(total)
@@ -69,18 +76,19 @@ def commonness_levels(counts: np.ndarray) -> np.ndarray:
     return np.clip(scale - scale.min(), 0, 255).astype(np.uint8)
 
 
-def _token_lists(commonness: np.ndarray, min_words: int, width: int, percent: int):
+def _token_lists(commonness: np.ndarray, width: int, percent: int):
     """Each line's distinct shingles, rarest first; lines equal in them share the name ``line``.
 
     All lines order their tokens alike, by how full their counters are, which is what makes the
     prefix filter exact. A passage that many lines quote fills its counters, so its tokens come
     last and don't make candidates of lines that share nothing else. ``rarest``
     names the tokens of that prefix by 64 bits, since they are looked up in the whole corpus;
-    32 bits do for comparing two lines.
+    32 bits do for comparing two lines. Lines of under ``width`` words can only match by name,
+    so they have no lists.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, numbers, counts, words in _long_lines(batches, min_words):
+        for ids, numbers, counts, words in _lines(batches):
             if not len(ids):
                 continue
             tokens, owner = _line_shingles(counts, words, width)
@@ -90,9 +98,10 @@ def _token_lists(commonness: np.ndarray, min_words: int, width: int, percent: in
             keys, tokens = keys[order], tokens[order]
             starts = np.searchsorted(keys >> np.uint64(40), np.arange(len(ids), dtype=np.uint64))
             sizes = np.diff(np.append(starts, len(keys)))
-            names = np.add.reduceat(mixed(mixed(keys & np.uint64((1 << 40) - 1)) + np.uint64(1)), starts).view(np.int64)
+            names = np.add.reduceat(mixed(mixed(tokens) + np.uint64(1)), starts).view(np.int64)
             new = np.zeros(len(ids), bool)
             new[np.unique(names, return_index=True)[1]] = True
+            new &= counts >= width
             differing = sizes - -(-sizes * percent // 100) + 1
             early = np.arange(len(keys)) - np.repeat(starts, sizes) < np.repeat(differing * new, sizes)
             lists = _lists((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)[np.repeat(new, sizes)], sizes * new)
@@ -138,33 +147,32 @@ def _alike(percent: int):
     return run
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8, width: int = 5, percent: int = 75) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """``id_col, n_lines, repeated`` for each document: the numbers (from 0) of its lines that
     match a line before them, in order of document and line.
 
-    Lines of at least ``min_words`` words are compared by their sets of ``width``-word shingles,
-    case aside. Lines sharing ``percent`` hundredths of their union match, directly or through
-    other lines, and all but the first of such a class are repeated. Shorter lines never are.
+    Lines are compared by their sets of ``width``-word shingles, case aside. Lines sharing
+    ``percent`` hundredths of their union match, directly or through other lines, and all but
+    the first of such a class are repeated. Lines of fewer words match if all their words are
+    the same. Blank lines are never repeated.
 
     Two sets can only match if they share one of the few rarest tokens that the threshold lets
     them differ in, and if their sizes are close; lines that pass both filters are compared in
-    full. Tokens are 32-bit hashes.
+    full. Tokens are 32-bit hashes there; equal lines are found by 64-bit ones.
 
     Null and empty texts have no repeated lines, nor have documents with a null id. Repeated
     rows of one document count as one. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    if min_words < width:
-        raise ValueError("min_words must not be below width")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = texts.filter("id IS NOT NULL AND text IS NOT NULL")
-    counts = known.mapInArrow(_shingle_counts(min_words, width), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    counts = known.mapInArrow(_shingle_counts(width), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
     found = counts.toPandas()  # COUNTERS rows at most
     filled = np.zeros(COUNTERS, np.int64)
     filled[found["counter"]] = found["n"]
     commonness = commonness_levels(filled)
-    lines = stored(known.mapInArrow(_token_lists(commonness, min_words, width, percent), "id long, number int, line long, n int, tokens array<int>, rarest array<long>"), "line-tokens")
+    lines = stored(known.mapInArrow(_token_lists(commonness, width, percent), "id long, number int, line long, n int, tokens array<int>, rarest array<long>"), "line-tokens")
 
     tokens = lines.select("line", "n", F.explode("rarest").alias("token"))
     order = Window.partitionBy("token").orderBy("n", "line")
@@ -177,10 +185,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     tiles = by_group(in_tiles(sets, "component", "n", GROUP_LINES).select("tile", "id", "tokens"), "tile")
     classes = connected_components(tiles.mapInArrow(_alike(percent), "a long, b long"))
 
-    places = lines.select("id", "number", "line").join(classes.withColumnRenamed("node", "line"), "line", "left")
-    places = places.select("id", "number", F.coalesce("component", "line").alias("line"))
-    first = places.groupBy("line").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = places.join(first, "line").filter(F.struct("id", "number") != F.col("first")).groupBy("id").agg(F.array_sort(F.collect_set("number")).alias("repeated"))
+    # Exact copies are summed up first, so a very common line is one row until the last join.
+    place = F.struct("id", "number")
+    copies = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    named = copies.join(classes.withColumnRenamed("node", "line"), "line", "left").withColumn("class", F.coalesce("component", "line"))
+    firsts = named.groupBy("class").agg(F.min("first").alias("first"), F.sum("n").alias("n")).filter("n > 1")
+    wanted = named.select("line", "class").join(firsts, "class").select("line", "first")
+    later = lines.select("id", "number", "line").join(wanted, "line").filter(place != F.col("first")).groupBy("id").agg(F.array_sort(F.collect_set("number")).alias("repeated"))
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines")
     return texts.select("id", n_lines).join(later, "id", "left").select(
         F.col("id").alias(id_col), F.when(F.col("n_lines") > 0, F.col("n_lines")).otherwise(0).alias("n_lines"), F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated")

@@ -47,13 +47,20 @@ def test_repeated_lines(spark):
     near = line.replace(line.split()[39], "edited")
     rows = [(2, f"{near}\nshort line\n{prose(2, 30)}", "x"), (1, f"{line}\nshort line\n{line.upper()}", "x"), (3, None, "x"), (4, "", "x"), (None, line, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, repeated string")
-    assert {r.doc_id: (r.n_lines, r.repeated) for r in repeated_lines(docs).collect()} == {1: (3, [2]), 2: (3, [0]), 3: (0, []), 4: (1, []), None: (1, [])}
+    assert {r.doc_id: (r.n_lines, r.repeated) for r in repeated_lines(docs).collect()} == {1: (3, [2]), 2: (3, [0, 1]), 3: (0, []), 4: (1, []), None: (1, [])}
     rest = drop_repeated_lines(docs)
     assert rest.columns == docs.columns
-    assert {r.doc_id: r.text for r in rest.collect()} == {1: f"{line}\nshort line", 2: f"short line\n{prose(2, 30)}", 3: None, 4: "", None: line}
+    assert {r.doc_id: r.text for r in rest.collect()} == {1: f"{line}\nshort line", 2: prose(2, 30), 3: None, 4: "", None: line}
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_of_few_words(spark):
+    """Every line with words counts: short ones match as a whole, blank ones never."""
+    rows = [(1, "All rights reserved.\n\nx\na b c d e f g\na b"), (2, "all  RIGHTS reserved.\n\nX\na b c d e f g\na b c\nb a\nreserved. rights all"), (3, " \nx\na b c d e\na b c d")]
+    found = {r.doc_id: r.repeated for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: [], 2: [0, 2, 3], 3: [1]}
+
+
 def test_vectors_against_all_pairs(spark):
     pick = np.random.default_rng(3)
     base = pick.normal(size=(300, 24))
