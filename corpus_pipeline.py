@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import stored, table
 from tessera.llm.jobs import tokenizer_file
 from tessera.llm.line_duplicates import drop_repeated_lines
-from tessera.llm.mixing import even_shares, in_mixed_order
+from tessera.llm.mixing import even_shares, mix_sources
 from tessera.llm.near_duplicates import drop_near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import keep_clean
@@ -35,13 +35,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents in the order of a mixture that lifts small sources."""
-    return in_mixed_order(docs, even_shares(docs))
+    """All documents with their places in a mixture that lifts small sources."""
+    return mix_sources(docs, even_shares(docs)).drop("mix_block")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every document and their places in training sequences."""
-    return pack_documents(docs, tokenizer_file())
+    """The token ids of every document and their places in training sequences, in the mixture's order."""
+    return pack_documents(docs, tokenizer_file(), order_col="mix_position")
 
 
 STAGES = [

@@ -15,6 +15,8 @@ from tessera.llm.common import stored
 from tessera.session import ship_package
 
 BUFFER_TOKENS = 4_000_000  # tokens that a task holds while it packs
+ORDERED_SEQUENCES = 64  # sequences' worth of tokens that are packed at once where order counts
+ORDERED_BINS = 64  # neighbouring underfull bins that are merged at once where order counts
 ROUND_BINS = 50_000  # underfull bins that one task merges in a round
 CACHED_WORDS = 1_500_000
 
@@ -83,18 +85,21 @@ class WordTokenizer(dict):
         return self._joined(text) if self.by_word else self._encoded(text)
 
 
-def _packed_locally(spec: str, end_id: int, capacity: int, slack: int, id_type: pa.DataType):
-    """Tokenise a partition and pack it buffer by buffer; bins with room go on as items."""
+def _packed_locally(spec: str, end_id: int, capacity: int, slack: int, buffer: int, id_type: pa.DataType):
+    """Tokenise a partition and pack it buffer by buffer; bins with room go on as items.
+
+    A bin is numbered by the place of its largest item in the partition.
+    """
     names = ["bin", "open", "size", "id", "piece", "start", "length", "offset", "ids"]
     types = [pa.int64(), pa.bool_(), pa.int32(), id_type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = WordTokenizer(spec), np.array([end_id], "<u4").tobytes()
         items: list[list[tuple]] = []  # of each bin or lone piece: its pieces
-        made, held = TaskContext.get().partitionId() << 32, 0
+        place, held = TaskContext.get().partitionId() << 32, 0
 
         def rows(last: bool) -> pa.RecordBatch:
-            nonlocal items, made, held
+            nonlocal items, held
             sizes, out, rest = [sum(p[3] for p in i) for i in items], [], []
             for members in best_fit(sizes, capacity):
                 size, pieces, offset = sum(sizes[m] for m in members), [p for m in members for p in items[m]], 0
@@ -102,9 +107,8 @@ def _packed_locally(spec: str, end_id: int, capacity: int, slack: int, id_type:
                     rest.append(pieces)
                     continue
                 for p in pieces:
-                    out.append((made, size < capacity - slack, size, *p[:4], offset, p[4]))
+                    out.append((pieces[0][5], size < capacity - slack, size, *p[:4], offset, p[4]))
                     offset += p[3]
-                made += 1
             items, held = rest, 0
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * len(names), types)], names)
 
@@ -113,22 +117,23 @@ def _packed_locally(spec: str, end_id: int, capacity: int, slack: int, id_type:
                 ids = tokenizer.ids(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    items.append([(key, piece, at // 4, len(part) // 4, part)])
+                    items.append([(key, piece, at // 4, len(part) // 4, part, place)])
+                    place += 1
                 held += len(ids) // 4
-                if held >= BUFFER_TOKENS:
+                if held >= buffer:
                     yield rows(last=False)
         yield rows(last=True)
 
     return run
 
 
-def _merged(capacity: int):
-    """Best-fit whole bins into sequences; each row lists the bins of a sequence."""
+def _merged(capacity: int, at_once: int):
+    """Best-fit whole bins into sequences, ``at_once`` neighbours at a time; each row lists the bins of a sequence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = [m for b in batches for m in b.column("members").to_pylist()]
         sizes = [sum(m["size"] for m in members) for members in table]
-        found = best_fit(sizes, capacity)
+        found = [[i + at for i in items] for at in range(0, len(table), at_once) for items in best_fit(sizes[at : at + at_once], capacity)]
         members = pa.array([[m for i in items for m in table[i]] for items in found], pa.list_(pa.struct([("bin", pa.int64()), ("size", pa.int32())])))
         yield pa.RecordBatch.from_arrays([pa.array([sum(sizes[i] for i in items) for items in found], pa.int32()), members], ["size", "members"])
 
@@ -136,7 +141,7 @@ def _merged(capacity: int):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 4096, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 4096, id_col: str = "doc_id", text_col: str = "text", order_col: str | None = None
 ) -> DataFrame:
     """Place every document in sequences of at most ``capacity`` tokens.
 
@@ -149,6 +154,9 @@ def pack_documents(
     others are merged as single items in rounds over ever fewer tasks, until one task holds them
     all or a round finds nothing to merge.
 
+    With ``order_col``, sequences sorted by ``sequence_id`` follow the documents sorted by that
+    column: each stands at the place of its first piece and is filled up with pieces from nearby.
+
     A null text counts as empty and takes one token. Repeated rows and null ids are packed like
     any others, other columns are ignored, and an empty table gives an empty result.
     """
@@ -158,10 +166,14 @@ def pack_documents(
         spec = f.read()
     slack = capacity // 128
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    if order_col is not None:
+        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(order_col).alias("order"))
+        order = F.col("order").asc_nulls_last()
+        texts = texts.repartitionByRange(order).sortWithinPartitions(order).select("id", "text")
     kind = texts.schema["id"].dataType.simpleString()
     from pyspark.sql.pandas.types import to_arrow_type
 
-    local = _packed_locally(spec, end_id, capacity, slack, to_arrow_type(texts.schema["id"].dataType))
+    local = _packed_locally(spec, end_id, capacity, slack, BUFFER_TOKENS if order_col is None else ORDERED_SEQUENCES * capacity, to_arrow_type(texts.schema["id"].dataType))
     fields = f"bin long, open boolean, size int, id {kind}, piece int, start long, length long, offset long, ids binary"
     packed = stored(texts.mapInArrow(local, fields), "packed")
 
@@ -170,7 +182,9 @@ def pack_documents(
     n = bins.count()
     while n and parts > 1:
         parts, before = -(-n // ROUND_BINS), n
-        merged = bins.repartition(parts, F.col("members")[0]["bin"]).mapInArrow(_merged(capacity), "size int, members array<struct<bin: long, size: int>>")
+        lead = F.col("members")[0]["bin"]
+        dealt = bins.repartition(parts, lead) if order_col is None else bins.repartitionByRange(parts, lead).sortWithinPartitions(lead)
+        merged = dealt.mapInArrow(_merged(capacity, n if order_col is None else ORDERED_BINS), "size int, members array<struct<bin: long, size: int>>")
         merged = stored(merged, "merged-bins")
         full = F.col("size") >= capacity - slack
         n = merged.count()

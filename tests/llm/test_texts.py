@@ -4,6 +4,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm.chat import format_conversations, read_turns
 from tessera.llm.language import identify_language, learn_profiles
 from tessera.llm.licenses import evaluate, postfix, scan_licenses
@@ -103,6 +104,18 @@ def test_packing_round_trip(spark):
     assert pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_packed_sequences_follow_the_mixture(spark):
+    """Every document lies near the sequence that its place in the mixture asks for, whatever its length."""
+    rows = [(i, prose(i, 60 + i * 37 % 300 if i % 5 else 30), "ab"[i % 5 == 0], "x") for i in range(1500)]
+    mixed = corpus_pipeline.mixed(spark, spark.createDataFrame(rows, DOCS), "").localCheckpoint()
+    order = {r.doc_id: r.mix_position for r in mixed.collect()}
+    pieces = sorted(corpus_pipeline.packed(spark, mixed, "").drop("ids").collect(), key=lambda r: (order[r.doc_id], r.piece))
+    rank = {s: i for i, s in enumerate(sorted({r.sequence_id for r in pieces}))}
+    before = np.cumsum([0] + [r.length for r in pieces])
+    far = [abs(rank[r.sequence_id] - len(rank) * at / before[-1]) > 64 for r, at in zip(pieces, before)]
+    assert len(rank) > 200 and np.mean(far) < 0.02
+
+
 def test_quality_rules(spark):
     good, bad = prose(1, 60), " | ".join(prose(2, 30).split())
     rows = [(1, good), (2, f"{good}\n{bad[:60]}"), (3, bad), (4, None), (5, "too short"), (6, f"{prose(3, 10)} " * 5), (7, f"{good}\nWe use cookies")]
