@@ -4,11 +4,13 @@ Every distinct shingle set goes down several independent trees. A tree sends a d
 the node named by its smallest token under a random order, nodes with many documents branch
 again by the next such token, and small nodes are compared exhaustively. Two documents with
 Jaccard similarity s meet in one step of one tree with probability s, so the chance that all
-trees miss a pair at the threshold is (1 - s) ** trees for nodes that never branch.
+trees miss them is (1 - s) ** trees for nodes that never branch, and (1 - s ** levels) ** trees
+where every node on the way is crowded. There are enough trees for the second case.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +22,9 @@ from tessera.llm.common import by_group, in_tiles, linked_groups, mixed, shingle
 from tessera.llm.components import connected_components
 from tessera.session import ship_package
 
-TREES = 12
+RECALL = 0.999  # least chance that a pair of similarity 0.75 meets, however large the table
 LEVELS = 4  # tokens that a tree may branch by
+TREES = math.ceil(math.log(1 - RECALL) / math.log(1 - 0.75**LEVELS))
 NODE_ROWS = 2048  # most documents that are compared exhaustively at once
 HASHES = 256  # random orders; 2 bits of each one's smallest token make a document's sketch
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 from tessera.llm.common import hashed_texts, word_hashes
 from tessera.llm.components import connected_components
 from tessera.llm.line_duplicates import drop_repeated_lines, repeated_lines
-from tessera.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from tessera.llm.near_duplicates import HASHES, LEVELS, TREES, drop_near_duplicates, near_duplicates
 from tessera.llm.vectors import near_duplicate_vectors
 from tests.llm.rows import DOCS, odd_documents, prose
 
@@ -35,6 +35,11 @@ def test_near_duplicates_link_at_exactly_three_quarters(spark):
     assert found == {1: 1, 3: 3}
 
 
+def test_trees_find_pairs_in_crowded_nodes():
+    assert (1 - 0.75**LEVELS) ** TREES <= 0.001
+    assert TREES * LEVELS <= HASHES
+
+
 def test_words_hashed_in_bulk_are_those_of_single_texts():
     texts = ["", None, "A b\ta", "a", "\n", " é\r\x0bÉ ", "x" * 5000 + " B", None, "b"] + [prose(i, 9) for i in range(9)]
     bulk = np.concatenate([part[4] for part in hashed_texts(pa.array(["left out", *texts])[1:])])
