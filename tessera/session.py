@@ -20,13 +20,18 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "tessera") -> SparkSession:
-    """A local session for tests and single-machine runs."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int | None = None, app: str = "tessera", shared_dir: str | None = None
+) -> SparkSession:
+    """A local session for tests and single-machine runs; jobs write their outputs below
+    ``shared_dir``, or below a temporary folder without one."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
     builder = builder.config("spark.driver.memory", "8g")
+    if shared_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", shared_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -46,7 +51,6 @@ def shared_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

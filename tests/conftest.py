@@ -7,10 +7,7 @@ from tessera.session import local_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(cores=8, shuffle_partitions=8, app="tessera-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-    yield session
+    yield local_session(cores=8, shuffle_partitions=8, app="tessera-tests", shared_dir=str(tmp_path_factory.mktemp("shared")))
 
 
 @pytest.fixture(scope="session")
