@@ -71,8 +71,8 @@ def postfix(expression: str) -> list[str]:
             operand_next = False
         else:
             break
-    if operand_next and held and held[-1] in _BINDS:
-        held.pop()
+    while operand_next and held:  # a cut-off end: open brackets, then the operator that lacks its right side
+        operand_next = held.pop() not in _BINDS
     return out + [x for x in reversed(held) if x != "("]
 
 
@@ -112,10 +112,13 @@ def _scanned(phrases: dict[str, str]):
                 text = value.as_py() or ""
                 words = text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
                 flat = f" {b' '.join(words).decode('utf-8', 'surrogatepass')} "
-                at, tagged = [], False
+                at, tagged, last, word = [], False, 0, 0
                 for end, phrase in found.iter(flat):
                     if phrase:
-                        at.append({"phrase": phrase, "word": flat.count(" ", 0, end - len(phrase) - 1)})
+                        start = end - len(phrase) - 1
+                        word += flat.count(" ", last, start) - flat.count(" ", start, last)
+                        last = start
+                        at.append({"phrase": phrase, "word": word})
                     tagged |= not phrase
                 expressions = [m[1].strip() for m in _TAG.finditer(text)] if tagged else []
                 names = {phrases[p["phrase"]] for p in at}
