@@ -68,19 +68,23 @@ def fit_rules(labelled: DataFrame, label_col: str = "label", max_rows: int = 50_
 
     The paths of a small random forest become candidate rules, and a lasso-penalised logistic
     regression keeps the few that matter. About ``max_rows`` rows are used, a fixed random
-    sample by their statistics; rows without a label are passed over. With one class only, or
-    no rows, the model is the constant share of good rows, smoothed.
+    sample by their statistics; rows without a label are passed over. With one class only, no
+    rows, or statistics that tell no row from another, the model is the constant share of good
+    rows, smoothed.
     """
     rows = labelled.select(F.col(label_col).cast("double").alias("label"), *STATISTICS).filter("label IN (0, 1)")
     n, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    constant = RuleModel(math.log((good + 1) / (n - good + 1)))
     if good in (0, n):
-        return RuleModel(math.log((good + 1) / (n - good + 1)))
+        return constant
     if n > max_rows:
         rows = rows.filter(F.pmod(F.xxhash64(*STATISTICS), F.lit(1_000_000)) < int(1_000_000 * max_rows / n))
     rows = stored(rows.coalesce(8), "labelled-statistics")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=7)
     model = forest.fit(VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(rows).select("label", "features"))
     rules = sorted({rule for tree in model.trees for rule in _paths(tree._call_java("rootNode"))})
+    if not rules:
+        return constant
     held = rows.select("label", *(F.expr(f"CAST({rule} AS DOUBLE)").alias(f"r{i}") for i, rule in enumerate(rules)))
     table = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(held).select("label", "features")
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False).fit(table)
