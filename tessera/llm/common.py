@@ -38,9 +38,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-_IS_LETTER = np.array([b not in b" \t\n\x0b\f\r" for b in range(256)])
-#: A value for each byte, the same for both cases of A-Z and nothing for white space.
-_BYTE_VALUES = mixed(mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1))) * _IS_LETTER
+def byte_values(between: Callable[[int], bool]) -> np.ndarray:
+    """A value for each byte, the same for both cases of A-Z and 0 for bytes ``between`` words."""
+    values = mixed(mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1)))
+    return values * np.array([not between(b) for b in range(256)])
+
+
+_BYTE_VALUES = byte_values(lambda b: b in b" \t\n\x0b\f\r")
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -49,12 +53,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def hashed_texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def hashed_texts(column: pa.Array, values: np.ndarray = _BYTE_VALUES) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Hashes of all words of a column of texts, some megabytes of whole texts at a time.
 
     Gives the first row, its texts' UTF-8 bytes, each text's place there with the end of the
-    last, and each word's place and 64-bit hash. Words are those of ``word_hashes``; the hashes
-    are others: a polynomial over the word's bytes, taken for all words at once.
+    last, and each word's place and 64-bit hash. Words are those of ``word_hashes``, or runs of
+    bytes that have ``values`` from ``byte_values``; the hashes are others: a polynomial over the
+    word's bytes, taken for some megabytes of words at once.
     """
     column = column.cast(pa.large_string()).fill_null("")
     _, places, data = column.buffers()
@@ -65,21 +70,31 @@ def hashed_texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(places, places[row] + SLICE_BYTES, "right")) - 1)
         part, bounds = data[places[row] : places[end]], places[row : end + 1] - places[row]
-        letter = _IS_LETTER[part]
+        letter = (values != 0)[part]
         opens = letter.copy()
         opens[1:] &= ~letter[:-1]
         inner = bounds[:-1][bounds[:-1] < len(part)]
         opens[inner] = letter[inner]
         starts = np.flatnonzero(opens)
-        if len(starts):
-            powers = _powers(len(part), int(_MIX))
-            sums = np.add.reduceat(_BYTE_VALUES[part] * powers, starts)
-            yield row, part, bounds, starts, mixed(sums * _powers(len(part), pow(int(_MIX), -1, 1 << 64))[starts])
-        else:
-            yield row, part, bounds, starts, np.empty(0, np.uint64)
+        del letter, opens
+        yield row, part, bounds, starts, _word_values(part, starts, values)
         row = end
 
 
+def _word_values(part: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The hash of each word that begins at one of ``starts``."""
+    found, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + SLICE_BYTES, "right")) - 1)
+        last = len(starts) if len(part) - starts[first] <= SLICE_BYTES else last
+        data = part[starts[first] : starts[last] if last < len(starts) else len(part)]
+        places = starts[first:last] - starts[first]
+        sums = np.add.reduceat(values[data] * _powers(len(data), int(_MIX)), places)
+        found[first:last] = mixed(sums * _powers(len(data), pow(int(_MIX), -1, 1 << 64))[places])
+        first = last
+    return found
+
+
 @lru_cache(maxsize=4)
 def _power_table(bits: int, base: int) -> np.ndarray:
     table = np.full(1 << bits, base, np.uint64)

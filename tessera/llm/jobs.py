@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.chat import format_conversations, read_turns
 from tessera.llm.common import stored, table
+from tessera.llm.contamination import find_passages
+from tessera.llm.conversation_repair import map_groups, repair_conversations
 from tessera.llm.language import identify_language, learn_profiles
 from tessera.llm.licenses import PHRASES, scan_licenses
 from tessera.llm.line_duplicates import repeated_lines
@@ -17,14 +21,15 @@ from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_model import fit_rules, quality_statistics
 from tessera.llm.quality_rules import apply_quality_rules
+from tessera.llm.token_alignment import align_tokens
 from tessera.llm.vectors import near_duplicate_vectors
 
 #: The phrases that the licence report counts; the scan's other phrases only add labels.
 REPORTED_PHRASES = {p: PHRASES[p] for p in ("under the mit license", "apache license version 2", "cc by nc")}
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> Column:
@@ -47,6 +52,25 @@ def formatted_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def _repair_digest(parts: Iterator[dict]) -> Iterator[dict]:
+    """One conversation's parts summed up, with a digest of its repaired turns."""
+    totals, audit, digest, told = dict.fromkeys(("gaps", "blank", "duplicate", "truncated", "illegal", "cost"), 0), [], hashlib.sha256(), False
+    for part in parts:
+        totals = {k: n + part[k] for k, n in totals.items()}
+        audit.append(part["audit"])
+        for turn in part["turns"]:
+            digest.update(f"{chr(10) if told else ''}{turn['role']}:{turn['text']}".encode())
+            told = True
+    yield {"conv_id": part["conv_id"], **totals, "audit": "".join(audit), "repaired_sha256": digest.hexdigest()}
+
+
+def repair_digests(turns: DataFrame) -> DataFrame:
+    """Repair conversations and give, for each, its faults, the edits and a digest of what they leave."""
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    fields = f"conv_id {kind}, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, repaired_sha256 string"
+    return map_groups(repair_conversations(turns), ["conv_id"], ["part"], _repair_digest, fields)
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its place in a mixture that lifts small sources."""
     docs = table(spark, tables_dir, "documents")
@@ -106,3 +130,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, by profiles learned from three quarters of them."""
     docs = table(spark, tables_dir, "documents")
     return identify_language(docs, learn_profiles(docs.filter(~held_out()))).withColumn("held_out", held_out()).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark, and in which items."""
+    found = find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "longest",
+    )
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer overlap in every document."""
+    docs = table(spark, tables_dir, "documents")
+    return align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
