@@ -56,6 +56,7 @@ def test_licence_expressions():
     assert evaluate("(MIT OR GPL-3.0-only) AND CC-BY-NC-4.0") == ({"mit", "gpl", "cc-by-nc"}, 0.1)
     assert evaluate("MIT OR") == ({"mit"}, 1.0)
     assert evaluate(") AND (") == (set(), None)
+    assert evaluate("MIT OR (") == evaluate("MIT AND ((") == evaluate("(MIT OR (") == ({"mit"}, 1.0)
 
 
 def test_licence_places(spark):
@@ -135,6 +136,8 @@ def test_rule_model_separates_held_out_junk(spark):
     scores = {r[0]: r[1] for r in numbers.select("doc_id", model.score()).collect()}
     assert all((scores[i] >= 0.7) == (i % 3 > 0) for i in range(200, 300)) and 0 <= scores[400] <= 1
     assert fit_rules(numbers.limit(0)).intercept == 0 and set(STATISTICS) < set(numbers.columns)
+    tied = spark.createDataFrame([(i, "the same words", i % 2) for i in range(20)], "doc_id long, text string, label int")
+    assert fit_rules(quality_statistics(tied).join(tied.drop("text"), "doc_id")).rules == ()
 
 
 def test_language_of_short_and_odd_texts(spark):
