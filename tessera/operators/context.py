@@ -252,6 +252,19 @@ def attach_responses(routed: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def next_steps(response: Column) -> Column:
+    """The next steps that an answer lists, in order.
+
+    They follow the first line that reads ``Next steps`` (any case, with or without a colon), and
+    are the texts of its lines that begin with a dash; empty ones and other lines don't count.
+    """
+    lines = F.transform(F.split(response, "\n"), T.strip_whitespace)
+    heading = F.array_position(F.transform(lines, lambda x: F.lower(x).isin("next steps", "next steps:")), True)
+    after = F.when(heading > 0, F.slice(lines, (heading + 1).cast("int"), F.size(lines)))
+    items = F.transform(F.filter(after, lambda x: x.startswith("-")), lambda x: T.strip_whitespace(F.substring(x, 2, 2**31 - 1)))
+    return F.coalesce(F.filter(items, lambda x: x != ""), F.array().cast("array<string>"))
+
+
 def latest_by_url(crawl: DataFrame) -> DataFrame:
     """The current fetch of every URL: ``url, page_id, status, fetched_at``; latest
     ``fetched_at`` wins, ties to the greater page id (order-free, copies harmless)."""

@@ -186,6 +186,72 @@ def signal_summary(signals: DataFrame, key: str = "symbol") -> DataFrame:
     )
 
 
+def trades(closes: DataFrame, short: int = 10, long: int = 40) -> DataFrame:
+    """The trades that the crossovers of ``closes`` make, as ``signal_trades`` gives them."""
+    return signal_trades(crossovers(closes, short=short, long=long), closes)
+
+
+def signal_trades(signals: DataFrame, closes: DataFrame) -> DataFrame:
+    """The trades that ``symbol, date, side`` signals make: ``symbol, started, ended, growth``.
+
+    A buy opens a trade at that date's close unless one is open, a sell ends the open one. What a
+    signal finds open depends only on the signal before it, so repeated buys and sells drop out
+    by comparing neighbours; the signals left alternate. A trade still open ends with the
+    symbol's last close. ``growth`` is the end price over the start price.
+    """
+    w = Window.partitionBy("symbol").orderBy("date")
+    acting = signals.select("symbol", "date", "side").withColumn("_held", F.coalesce(F.lag("side").over(w), F.lit("sell"))).where("side <> _held")
+    priced = acting.join(closes, ["symbol", "date"]).select("symbol", "date", "side", "close")
+    both = priced.withColumn("_end", F.lead(F.struct("date", "close")).over(w)).where("side = 'buy'")
+    last = closes.groupBy("symbol").agg(F.max(F.struct("date", "close")).alias("_last"))
+    ended = both.join(last, "symbol").withColumn("_end", F.coalesce("_end", "_last"))
+    return ended.select("symbol", F.col("date").alias("started"), F.col("_end.date").alias("ended"), (F.col("_end.close") / F.col("close")).alias("growth"))
+
+
+def backtest(closes: DataFrame, short: int = 10, long: int = 40) -> DataFrame:
+    """Trading every symbol on its crossovers against holding it, without costs:
+    ``symbol, n_trades, strategy_growth, hold_growth``."""
+    held = closes.groupBy("symbol").agg((F.max_by("close", "date") / F.min_by("close", "date")).alias("hold_growth"))
+    traded = trades(closes, short, long).groupBy("symbol").agg(F.count(F.lit(1)).alias("n_trades"), F.product("growth").alias("strategy_growth"))
+    return held.join(traded, "symbol", "left").select(
+        "symbol", F.coalesce("n_trades", F.lit(0)).cast("long").alias("n_trades"), F.coalesce("strategy_growth", F.lit(1.0)).alias("strategy_growth"), "hold_growth"
+    )
+
+
+def walk_forward(closes: DataFrame, shorts: tuple[int, ...] = (5, 10, 20), longs: tuple[int, ...] = (40, 60, 120)) -> DataFrame:
+    """For each year, the crossover windows with the best trades before it and what they earn in it:
+    ``year, short_window, long_window, n_past, past_growth, n_new, new_growth``.
+
+    Past trades ended before the year, new ones started in it. Rules are compared by the mean
+    growth of their past trades at 9 decimals, ties going to the smaller windows. Only each rule's
+    sums per year are ever compared, never trades.
+    """
+    made = None
+    for short in shorts:
+        for long in longs:
+            rule = trades(closes, short, long).select(F.lit(short).alias("short_window"), F.lit(long).alias("long_window"), F.year("started").alias("started"), F.year("ended").alias("ended"), "growth")
+            made = rule if made is None else made.unionByName(rule)
+    rule = ["short_window", "long_window"]
+    sides = F.explode(F.array(F.struct(F.col("started").alias("year"), F.lit(1).alias("new")), F.struct((F.col("ended") + 1).alias("year"), F.lit(0).alias("new"))))
+    of = lambda new, value: F.sum(F.when(F.col("s.new") == new, value))
+    years = made.select(*rule, "growth", sides.alias("s")).groupBy(*rule, F.col("s.year").alias("year")).agg(
+        of(0, F.lit(1)).alias("_ended"), of(0, F.col("growth")).alias("_earned"), of(1, F.lit(1)).alias("n_new"), of(1, F.col("growth")).alias("_new")
+    )
+    # Every rule needs a row in each year that any rule starts a trade in.
+    wanted = years.where("n_new > 0").select("year").distinct()
+    pairs = [F.struct(F.lit(s).alias("short_window"), F.lit(n).alias("long_window")) for s in shorts for n in longs]
+    grid = wanted.select("year", F.explode(F.array(*pairs)).alias("rule")).select("rule.*", "year")
+    filled = years.select(*rule, "year").unionByName(grid).distinct().join(years, [*rule, "year"], "left")
+    upto = Window.partitionBy(*rule).orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    past = filled.withColumn("n_past", F.sum("_ended").over(upto)).withColumn("past_growth", F.sum("_earned").over(upto) / F.col("n_past"))
+    past = past.join(wanted, "year").where("n_past > 0")
+    best = Window.partitionBy("year").orderBy(F.round("past_growth", 9).desc(), *rule)
+    chosen = past.withColumn("_rank", F.row_number().over(best)).where("_rank = 1")
+    return chosen.select(
+        "year", *rule, F.col("n_past").cast("long").alias("n_past"), "past_growth", F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"), (F.col("_new") / F.col("n_new")).alias("new_growth")
+    )
+
+
 def quote_profile(quotes: DataFrame) -> DataFrame:
     """Data-quality profile per stored symbol value.
 

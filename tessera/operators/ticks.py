@@ -135,3 +135,26 @@ def joined_sliding_means(obs: DataFrame, short: int = 10, long: int = 40) -> Dat
     s = sliding_means(obs, short).select("feed", "symbol", "window_end", F.col("mean").alias("sma_short"))
     lg = sliding_means(obs, long).select("feed", "symbol", "window_end", F.col("mean").alias("sma_long"))
     return s.join(lg, ["feed", "symbol", "window_end"])
+
+
+def full_window_means(prices: DataFrame, short: int = 10, long: int = 40) -> DataFrame:
+    """Means of the last ``short`` and ``long`` seconds of arrival before each whole second, where
+    the windows hold exactly ``short`` and ``long`` prices: ``feed, symbol, window_end, sma_short, sma_long``.
+
+    Prices are first summed up by second; both windows are made of these sums. On a stream with a
+    watermark, each row comes once, when its windows are complete.
+    """
+    second = F.window("arrived_at", "1 second")
+    seconds = prices.groupBy("feed", "symbol", second.alias("second")).agg(F.count("close").alias("n"), F.sum("close").alias("total"))
+    spans = seconds.select("*", F.window(F.window_time("second"), f"{long} seconds", "1 second").alias("span"))
+    recent = F.col("second.end") > F.col("span.end") - F.expr(f"INTERVAL {short} SECONDS")
+    sums = spans.groupBy("feed", "symbol", "span").agg(
+        F.sum("n").alias("n_long"),
+        F.sum("total").alias("long"),
+        F.sum(F.when(recent, F.col("n"))).alias("n_short"),
+        F.sum(F.when(recent, F.col("total"))).alias("short"),
+    )
+    full = sums.where((F.col("n_short") == short) & (F.col("n_long") == long))
+    return full.select(
+        "feed", "symbol", F.col("span.end").alias("window_end"), (F.col("short") / short).alias("sma_short"), (F.col("long") / long).alias("sma_long")
+    )

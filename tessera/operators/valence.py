@@ -19,6 +19,10 @@ from tessera.operators.joins import small_side
 # The four-word lexicon the project ships as its default (word, valence).
 INLINE_LEXICON = [("the", 1), ("a", 0), ("and", 2), ("there", 0)]
 
+# A speech's date line: month, day and year.
+DATE_LINE = r'''^<date="([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})">\z'''
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november", "december"]
+
 # Lexicons larger than this are joined with a shuffle instead of a broadcast.
 LEXICON_BROADCAST_ROWS = 5_000_000
 
@@ -95,6 +99,30 @@ def mean_valence(scored: DataFrame, keys: list[str]) -> DataFrame:
     return agg.withColumn("mean_valence", F.col("valence_sum").cast("double") / F.col("n_words"))
 
 
+def file_years(lines: DataFrame) -> DataFrame:
+    """The year of each file that has a date line such as ``<date="March 4, 1797">``: ``file_name, year``.
+
+    The first date line by number counts, ties going to the smaller id. The month's full English
+    name may be in any case, and the date has to exist.
+    """
+    line = T.strip_whitespace("value")
+    part = lambda i: F.regexp_extract(line, DATE_LINE, i)
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.lower(part(1)))
+    date = F.try_to_date(F.concat_ws("-", part(3), month.cast("string"), part(2)), "yyyy-M-d")
+    dated = lines.where(F.col("value").contains("<date=")).select("file_name", "line_no", "line_id", F.year(date).alias("year"))
+    first = dated.where("year IS NOT NULL").groupBy("file_name").agg(F.min(F.struct("line_no", "line_id", "year")).alias("_d"))
+    return first.select("file_name", "_d.year")
+
+
+def valence_by_year(by_file: DataFrame, years: DataFrame) -> DataFrame:
+    """Pool per-file sums by author and year: ``author, year, n_files, valence_sum, n_words,
+    mean_valence``; an author's files without a year make one row."""
+    pooled = by_file.join(years, "file_name", "left").groupBy("author", "year").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("valence_sum").cast("long").alias("valence_sum"), F.sum("n_words").cast("long").alias("n_words")
+    )
+    return pooled.withColumn("mean_valence", F.col("valence_sum").cast("double") / F.col("n_words"))
+
+
 def lexicon_coverage(tokens: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
     """Share of each key's tokens that the lexicon scores: ``keys..., n_tokens, n_scored, coverage``."""
     marked = score_tokens(tokens, lexicon, how="left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text as T
 from tessera.operators import context as C
 from tessera.session import run_folder
+from tessera.sources.keyed import KeyedTable
 from tessera.sources.readers import read_table, read_table_stream
 from tessera.sources.sinks import read_back, write_table
 from tessera.streaming import jobs as SJ
@@ -160,6 +161,19 @@ def final_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, f"{out}/final_responses")
 
 
+def action_items(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The next steps in the model's answers, one row each; answers without any go to a table of
+    their own, ``without_steps``."""
+    merged = C.attach_responses(_routed(spark, tables_dir), read_table(spark, tables_dir, "model_responses"))
+    answers = merged.where("NOT used_fallback").select("request_id", "final_response", C.next_steps(F.col("final_response")).alias("items")).persist()
+    steps = answers.select("request_id", F.posexplode("items").alias("position", "item"))
+    out = run_folder(spark, "action_items", run_dir)
+    write_table(steps.withColumn("position", F.col("position") + 1), f"{out}/next_steps")
+    write_table(answers.where(F.size("items") == 0).select("request_id", "final_response"), f"{out}/without_steps")
+    answers.unpersist()
+    return read_back(spark, f"{out}/next_steps")
+
+
 def outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests counted by routing status and fallback use."""
     merged = C.attach_responses(_routed(spark, tables_dir), read_table(spark, tables_dir, "model_responses"))
@@ -181,11 +195,13 @@ def unanswered_ready(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_page_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current fetch of every URL, upserted into a table keyed by URL."""
-    out = run_folder(spark, "latest_page_by_url")
-    write_table(C.latest_by_url(_crawl(spark, tables_dir)), f"{out}/latest")
-    return read_back(spark, f"{out}/latest")
+def latest_page_by_url(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The current fetch of every URL, upserted into a table keyed by URL; a table that
+    ``run_dir`` already holds is brought up to date."""
+    out = run_folder(spark, "latest_page_by_url", run_dir)
+    latest = KeyedTable(spark, f"{out}/latest", ["url"], "url string, page_id long, status int, fetched_at timestamp", C.latest_by_url)
+    latest.upsert(C.latest_by_url(_crawl(spark, tables_dir)))
+    return latest.read()
 
 
 def host_crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,18 +229,16 @@ def conversation_final_responses(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def streaming_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_prompts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Research-brief prompts for requests as they arrive, against a stored context table
-    built once from the complete hits and pages; returns the appended prompts."""
-    out = run_folder(spark, "streaming_prompts")
+    built from the complete hits and pages; returns the appended prompts."""
+    out = run_folder(spark, "streaming_prompts", run_dir)
     hits = read_table(spark, tables_dir, "search_hits")
     pages = C.hit_pages(hits, _texts(spark, tables_dir))
     contexts = C.assemble_contexts(pages.select("request_id").distinct(), pages)
-    write_table(contexts.select("request_id", "context"), f"{out}/contexts")
-    stored = read_back(spark, f"{out}/contexts")
-    arriving = read_table_stream(spark, tables_dir, "help_requests")
-    SJ.request_prompts(arriving, stored, f"{out}/prompts", f"{out}/_checkpoint")
-    return read_back(spark, f"{out}/prompts", "request_id long, context string, instruction string, prompt string")
+    SJ.context_table(spark, out).upsert(contexts.select("request_id", "context", F.unix_micros(F.now()).alias("version")))
+    SJ.request_prompts(read_table_stream(spark, tables_dir, "help_requests"), out)
+    return read_back(spark, f"{out}/prompts").drop("batch")
 
 
 # Reference SQL (DuckDB dialect) stating what the page-text, context and response queries

@@ -6,14 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.numbers import shortest_decimal
 from tessera.operators import prices as PR
 from tessera.operators.ticks import classify_ticks
 from tessera.session import run_folder, ship_package
-from tessera.sources.readers import read_table, read_table_stream
+from tessera.sources.readers import read_line_stream, read_table, read_table_stream
 from tessera.sources.sinks import read_back, write_lines, write_table
 from tessera.streaming import jobs as SJ
+from tessera.streaming import ticks as ST
 
 BASE_SYMBOL = "ZORV"
 OTHER_SYMBOL = "QAAAA"
@@ -31,6 +33,13 @@ def _closes(spark: SparkSession, tables_dir: str, symbols: list[str] | None = No
     return PR.daily_closes(_quotes(spark, tables_dir), symbols)
 
 
+def _stored_closes(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The daily closes, written once so that a job that needs them often reads a small table."""
+    out = run_folder(spark, job)
+    write_table(_closes(spark, tables_dir), f"{out}/closes")
+    return read_back(spark, f"{out}/closes")
+
+
 def _anchor_factor(wide: DataFrame, base_c: str, other_c: str) -> float | None:
     """``base / other`` on the earliest date where both have a close (None if never, or if
     ``other`` is zero there).
@@ -124,19 +133,22 @@ def export_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_exported(spark, PR.daily_closes(quotes).where(F.col("date") >= F.lit(START_DATE)), BASE_SYMBOL)
 
 
+def tick_rows(closes: DataFrame, base: str) -> DataFrame:
+    """Each close as a tick line against ``base``: ``symbol, date, base_close, other_rebased, line``."""
+    ship_package(closes.sparkSession)
+    base_closes = closes.where(F.col("symbol") == base).select("date", F.col("close").alias("base_close"))
+    rows = PR.rebase(closes, base).join(base_closes, "date", "left")
+    rows = rows.select("symbol", "date", "base_close", F.col("rebased").alias("other_rebased"))
+    finite = [F.when(F.abs(c) < float("inf"), F.col(c)) for c in ("base_close", "other_rebased")]
+    return rows.withColumn("line", F.concat_ws(" ", F.date_format("date", "yyyy-MM-dd"), *(shortest_decimal(c) for c in finite)))
+
+
 def compare_exported(spark: SparkSession, closes: DataFrame, base: str) -> DataFrame:
     """Write ``closes`` as tick lines against ``base``, a folder of text per symbol, and set the
     values parsed from the written lines beside those they came from."""
-    ship_package(spark)
     out = run_folder(spark, "export_round_trip")
     write_table(closes, f"{out}/closes")
-    closes = read_back(spark, f"{out}/closes")
-    base_closes = closes.where(F.col("symbol") == base).select("date", F.col("close").alias("base_close"))
-    rows = PR.rebase(closes, base).join(base_closes, "date", "left")
-    rows = rows.select("symbol", "date", "base_close", F.col("rebased").alias("other_rebased"))
-    finite = [F.when(F.abs(c) < float("inf"), F.col(c)) for c in ("base_close", "other_rebased")]
-    line = F.concat_ws(" ", F.date_format("date", "yyyy-MM-dd"), *(shortest_decimal(c) for c in finite))
-    write_table(rows.withColumn("line", line), f"{out}/rows")
+    write_table(tick_rows(read_back(spark, f"{out}/closes"), base), f"{out}/rows")
     rows = read_back(spark, f"{out}/rows")
     lines = rows.select("symbol", F.col("line").alias("value")).repartition("symbol")
     lines.write.partitionBy("symbol").text(f"{out}/lines")
@@ -148,6 +160,60 @@ def compare_exported(spark: SparkSession, closes: DataFrame, base: str) -> DataF
     return found.select(*rows.columns, "read_base", "read_other", (F.col("read").isNotNull() & same).alias("same"))
 
 
+def append_price_lines(spark: SparkSession, closes: DataFrame, base: str, folder: str) -> None:
+    """Write ``closes`` as text lines, the symbol, a tab and the tick line, to ``folder``.
+
+    Lines of dates that it already holds for a symbol are left out, so that a second call only adds
+    what is new. A symbol's lines lie in one file, in date order.
+    """
+    spark.createDataFrame([], "value string").write.mode("append").text(folder)
+    known = price_lines(spark.read.text(folder)).select("symbol", F.substring("value", 1, 10).alias("day"))
+    rows = tick_rows(closes, base).select("symbol", F.date_format("date", "yyyy-MM-dd").alias("day"), "line")
+    new = rows.join(known, ["symbol", "day"], "left_anti").repartition("symbol").sortWithinPartitions("symbol", "day")
+    new.select(F.concat("symbol", F.lit("\t"), "line").alias("value")).write.mode("append").text(folder)
+
+
+def price_lines(lines: DataFrame) -> DataFrame:
+    """Split lines at their last tab into ``symbol`` and ``value``, the tick line."""
+    return lines.where(F.col("value").contains("\t")).select(
+        F.regexp_extract("value", r"(?s)^(.*)\t", 1).alias("symbol"), F.substring_index("value", "\t", -1).alias("value")
+    )
+
+
+def start_line_signals(spark: SparkSession, tables_dir: str, run_dir: str, every: str | None = "1 second") -> StreamingQuery:
+    """Write stored closes as text lines below ``run_dir`` and follow them as a live stream of text,
+    appending each crossover signal once to ``run_dir/signals``.
+
+    The query runs with a batch every second until it is stopped; without ``every`` it ends with
+    the lines there are. Called again with the same folder, it adds the lines of newer closes and
+    goes on where it stopped.
+    """
+    quotes = _quotes(spark, tables_dir).where(F.col("ts") >= F.lit(START))
+    write_table(PR.daily_closes(quotes).where(F.col("date") >= F.lit(START_DATE)), closes := run_folder(spark, "line_closes"))
+    append_price_lines(spark, read_back(spark, closes), BASE_SYMBOL, f"{run_dir}/lines")
+    ticks = classify_ticks(price_lines(read_line_stream(spark, path=f"{run_dir}/lines"))).where("p2 IS NOT NULL")
+    signals = ST.signals_stream(ticks.select("symbol", "date", F.col("p2").alias("close")), keys=("symbol",), order=("date",))
+    return ST.run_to_table(signals.select("symbol", "date", "side"), run_dir, "signals", every)
+
+
+def line_signals(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Whole signal pipeline: stored quotes become text tick lines, which are read back as a stream
+    of text and give crossover signals."""
+    out = run_folder(spark, "line_signals", run_dir)
+    start_line_signals(spark, tables_dir, out, every=None)
+    return read_back(spark, f"{out}/signals", "symbol string, date date, side string")
+
+
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth per symbol of trading on its crossovers, against simply holding it."""
+    return PR.backtest(_stored_closes(spark, tables_dir, "backtest"))
+
+
+def walk_forward_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose each year's crossover windows by earlier trades only, and see what they earn in it."""
+    return PR.walk_forward(_stored_closes(spark, tables_dir, "walk_forward"))
+
+
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 10- and 40-observation means for every symbol and date."""
     return PR.moving_averages(_closes(spark, tables_dir))
@@ -203,12 +269,12 @@ def orders_rebased(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def incremental_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_closes(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Daily closes kept current by a stream of quotes; returns the close table once the
-    available quotes are consumed."""
-    out = run_folder(spark, "incremental_closes")
+    available quotes are consumed. Called again with the same ``run_dir``, it goes on from there."""
+    out = run_folder(spark, "incremental_closes", run_dir)
     quotes = read_table_stream(spark, tables_dir, "price_quotes")
-    SJ.incremental_closes(quotes, out, f"{out}/_checkpoint")
+    SJ.incremental_closes(quotes, out)
     return SJ.current_closes(spark, out)
 
 
@@ -342,3 +408,26 @@ SELECT DISTINCT quote_id, symbol, ts, price,
        CASE WHEN price IS NULL THEN 'missing' WHEN isnan(price) THEN 'nan' ELSE 'non_positive' END AS reason
 FROM price_quotes WHERE price IS NULL OR isnan(price) OR price <= 0
 """
+
+LINE_SIGNALS_SQL = "WITH" + VALID_CLOSES_SQL.replace("closes AS", "all_closes AS") + """,
+later AS (SELECT * FROM all_closes WHERE date >= DATE '2020-03-10'),
+base AS (SELECT date, close AS b FROM later WHERE symbol = 'ZORV'),
+factors AS (SELECT symbol, arg_min(b / close, date) AS factor FROM later JOIN base USING (date) GROUP BY symbol),
+closes AS (SELECT symbol, date, close * factor AS close FROM later JOIN factors USING (symbol)),""" + SIGNALS_FROM_CLOSES_SQL
+
+TRADES_SQL = """
+trades AS (
+  SELECT symbol, date AS started, coalesce(next_date, last_date) AS ended, coalesce(next_close, last_close) / close AS growth
+  FROM (
+    SELECT *, lead(date) OVER w AS next_date, lead(close) OVER w AS next_close
+    FROM (SELECT s.*, close, lag(side, 1, 'sell') OVER (PARTITION BY symbol ORDER BY date) AS held FROM signals s JOIN closes USING (symbol, date))
+    WHERE side <> held WINDOW w AS (PARTITION BY symbol ORDER BY date)
+  ) JOIN (SELECT symbol, max(date) AS last_date, arg_max(close, date) AS last_close FROM closes GROUP BY symbol) USING (symbol)
+  WHERE side = 'buy'
+)"""
+
+CROSSOVER_BACKTEST_SQL = "WITH" + VALID_CLOSES_SQL + ", signals AS (WITH" + SIGNALS_FROM_CLOSES_SQL + ")," + TRADES_SQL + """
+SELECT c.symbol, coalesce(n, 0) AS n_trades, coalesce(g, 1) AS strategy_growth, h AS hold_growth
+FROM (SELECT symbol, arg_max(close, date) / arg_min(close, date) AS h FROM closes GROUP BY symbol) c
+LEFT JOIN (SELECT symbol, count(*) AS n, product(growth) AS g FROM trades GROUP BY symbol) USING (symbol)
+"""

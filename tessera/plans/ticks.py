@@ -49,39 +49,51 @@ def joined_means_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TK.joined_sliding_means(TK.observations(_lines(spark, tables_dir)))
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Each streaming job keeps its results and progress in ``run_dir`` and resumes there when called again.
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming ingest of the tick feed into a typed price table and a quarantine table;
     returns the price table."""
-    out = run_folder(spark, "tick_ingest")
-    ST.ingest(read_table_stream(spark, tables_dir, "tick_lines"), out, f"{out}/_checkpoint")
+    out = run_folder(spark, "tick_ingest", run_dir)
+    ST.ingest(read_table_stream(spark, tables_dir, "tick_lines"), out)
     return read_back(spark, f"{out}/prices").select(*ST.PRICE_COLUMNS)
 
 
-def stream_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_signals(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming crossover signals with per-key state; returns the appended signals."""
-    out = run_folder(spark, "tick_signals")
+    out = run_folder(spark, "tick_signals", run_dir)
     prices = ST.stream_prices(read_table_stream(spark, tables_dir, "tick_lines"))
-    ST.run_to_table(ST.signals_stream(prices), f"{out}/signals", f"{out}/_checkpoint")
+    ST.run_to_table(ST.signals_stream(prices), out, "signals")
     return read_back(spark, f"{out}/signals", ST.SIGNAL_SCHEMA)
 
 
-def stream_sliding_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_sliding_means(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming ten-day sliding windows, each closed window emitted once."""
-    out = run_folder(spark, "tick_sliding")
+    out = run_folder(spark, "tick_sliding", run_dir)
     prices = ST.stream_prices(read_table_stream(spark, tables_dir, "tick_lines"))
-    ST.run_to_table(ST.sliding_stream(prices, 10), f"{out}/windows", f"{out}/_checkpoint")
+    ST.run_to_table(ST.sliding_stream(prices, 10), out, "windows")
     return read_back(spark, f"{out}/windows", ST.SLIDING_SCHEMA)
 
 
-def stream_joined_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_joined_means(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming short and long window means that end on the same day."""
-    out = run_folder(spark, "tick_joined")
+    out = run_folder(spark, "tick_joined", run_dir)
     prices = ST.stream_prices(read_table_stream(spark, tables_dir, "tick_lines"))
-    ST.run_to_table(ST.joined_stream(prices), f"{out}/windows", f"{out}/_checkpoint")
+    ST.run_to_table(ST.joined_stream(prices), out, "windows")
     return read_back(spark, f"{out}/windows", ST.JOINED_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect) stating what the batch tick queries return; tests compare
+def stream_arrival_means(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Mean prices of the live feed over its last 10 and 40 seconds of arrival, every second, for
+    windows with exactly one price a second."""
+    out = run_folder(spark, "tick_arrivals", run_dir)
+    prices = ST.stream_prices(read_table_stream(spark, tables_dir, "tick_lines"))
+    ST.run_to_table(ST.arrival_means_stream(prices), out, "windows")
+    return read_back(spark, f"{out}/windows", ST.ARRIVAL_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) stating what the tick queries return; tests compare
 # the Spark jobs with it over the same tables registered as views.
 
 TICK_PRICES_SQL = """
@@ -181,3 +193,16 @@ SELECT s.feed, s.symbol, s.window_end, sma_short, sma_long
 FROM short_w s JOIN long_w USING (feed, symbol, window_end) JOIN last USING (feed, symbol)
 WHERE s.window_end < last_date
 """
+
+ARRIVAL_MEANS_SQL = "WITH" + TICK_PRICES_SQL + """,
+seconds AS (
+  SELECT feed, symbol, date_trunc('second', arrived_at) AS second, count(*) AS n, sum(close) AS total FROM prices GROUP BY ALL
+),
+spans AS (
+  SELECT feed, symbol, second + to_seconds(k) AS window_end, sum(n) AS n_long, sum(total) / 40 AS sma_long,
+         sum(n) FILTER (WHERE k <= 10) AS n_short, sum(total) FILTER (WHERE k <= 10) / 10 AS sma_short
+  FROM seconds, range(1, 41) AS t(k) GROUP BY ALL
+)
+SELECT feed, symbol, window_end, sma_short, sma_long FROM spans
+WHERE n_short = 10 AND n_long = 40 AND window_end <= (SELECT max(arrived_at) FROM prices)
+"""

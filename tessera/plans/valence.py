@@ -96,6 +96,11 @@ def valence_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.mean_valence(scored, ["author", "file_name"])
 
 
+def valence_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean valence per author and year, by the date line at the head of every speech."""
+    return V.valence_by_year(valence_by_file(spark, tables_dir), V.file_years(_lines(spark, tables_dir)))
+
+
 def author_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every word per author."""
     return V.word_counts(_author_tokens(spark, tables_dir), ["author"])
@@ -166,12 +171,12 @@ def pair_mean_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
-def streaming_valence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_valence(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running mean valence per author over a stream of speech lines; returns the
     current result once the available input is consumed."""
-    out = run_folder(spark, "streaming_valence")
+    out = run_folder(spark, "streaming_valence", run_dir)
     lines = read_table_stream(spark, tables_dir, "speech_lines")
-    SJ.speech_valence(lines, _lexicon(spark, tables_dir), out, f"{out}/_checkpoint")
+    SJ.speech_valence(lines, _lexicon(spark, tables_dir), out)
     return SJ.current_valence(spark, out)
 
 

@@ -56,9 +56,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder path under the shared root for one run of ``job``."""
-    return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+def run_folder(spark: SparkSession, job: str, run_dir: str | None = None) -> str:
+    """The folder for one run of ``job``: ``run_dir``, or else a new one under the shared root."""
+    return run_dir.rstrip("/") if run_dir else f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote, wherever Spark keeps it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def table_path(tables_dir: str, name: str) -> str:

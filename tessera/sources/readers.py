@@ -48,6 +48,14 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files
     return reader.parquet(tables_dir)
 
 
+def read_line_stream(spark: SparkSession, format: str = "text", **options) -> DataFrame:
+    """A live stream of text lines, ``value``: files landing in a folder (``path``, in order of
+    their time, ``maxFilesPerTrigger`` at once), or another source that Spark reads lines from.
+    Only files can be read again after a stop."""
+    lines = spark.readStream.format(format).options(**options)
+    return (lines.schema("value string") if format == "text" else lines).load()
+
+
 def read_corpus(spark: SparkSession, path: str, author: str | None = None) -> DataFrame:
     """Speech text files as lines: ``author, file_name, text``.
 

@@ -1,31 +1,31 @@
 """Streaming jobs over a tick feed: typed ingest with quarantine, count-based crossover
-signals and per-key event-time sliding windows.
+signals, per-key event-time sliding windows and windows over arrival seconds.
 
-The stateful jobs keep one small state per feed and symbol with
+The jobs with windows over observations keep one small state per key with
 ``applyInPandasWithState``: the last accepted date and the observations still inside the
 longest window (at most 40). A batch's rows for a key are sorted by arrival before they
 are applied, so a resent or late tick (date not after the last accepted one) is dropped
-exactly as in the batch job. Spark's own event-time windows close on one global
-watermark; these windows close per key, when that key's next observation arrives.
+exactly as in the batch job; all arithmetic runs over the arrays of a key's observations.
+Spark's own event-time windows close on one global watermark; these windows close per key,
+when that key's next observation arrives. Windows over arrival time do use the watermark.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.operators.ticks import classify_ticks, parse_ticks
+from tessera.operators.ticks import classify_ticks, full_window_means, parse_ticks
 from tessera.session import ship_package
 from tessera.sources.sinks import write_table
-from tessera.streaming.common import append_parquet, drain
-
-EPOCH = dt.date(1970, 1, 1)
+from tessera.streaming.common import append_parquet, start
 
 PRICE_COLUMNS = ["tick_id", "feed", "symbol", "date", "close"]
 
@@ -37,26 +37,42 @@ SLIDING_SCHEMA = (
 )
 JOINED_SCHEMA = "feed string, symbol string, window_end date, sma_short double, sma_long double"
 WINDOW_STATE = "last_day int, days array<int>, closes array<double>"
+ARRIVAL_SCHEMA = "feed string, symbol string, window_end timestamp, sma_short double, sma_long double"
 
 
-def _day(d) -> int:
-    return (pd.Timestamp(d).date() - EPOCH).days
-
-
-def _date(day: int) -> dt.date:
-    return EPOCH + dt.timedelta(days=int(day))
+def _dates(days: np.ndarray) -> list:
+    """Days since 1970 as dates."""
+    return np.asarray(days, "int64").astype("datetime64[D]").tolist()
 
 
-def _micros(price: float) -> int:
-    """A price rounded to 6 decimals, as a whole number of millionths of any size."""
-    return int(Decimal(repr(float(price))).scaleb(6).to_integral_value(ROUND_HALF_UP))
+def _micros(prices: np.ndarray) -> np.ndarray:
+    """Prices rounded to 6 decimals, as whole numbers of millionths of any size."""
+    scaled = prices * 1e6
+    whole = np.floor(scaled + 0.5)
+    doubtful = ~(np.abs(scaled - np.floor(scaled) - 0.5) > np.abs(scaled) * 2.0**-50)
+    large = np.abs(scaled).max(initial=0) > 2.0**50
+    found = np.where(doubtful, 0, whole).astype(np.int64).astype(object if large else np.int64)
+    for i in np.flatnonzero(doubtful):
+        found[i] = int(Decimal(repr(float(prices[i]))).scaleb(6).to_integral_value(ROUND_HALF_UP))
+    return found
 
 
-def _in_arrival_order(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+def _new_observations(pdfs: Iterator[pd.DataFrame], order: list[str], last_day: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Days and closes of a batch's accepted prices: those later than all before them."""
     frames = [p for p in pdfs if len(p)]
     if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(["arrived_at", "tick_id"], kind="mergesort")
+        return np.empty(0, np.int64), np.empty(0)
+    batch = pd.concat(frames, ignore_index=True).sort_values(order, kind="mergesort")
+    days = np.array(batch["date"].tolist(), "datetime64[D]").astype(np.int64)
+    before = np.maximum.accumulate(np.concatenate([[np.iinfo(np.int64).min if last_day is None else last_day], days]))[:-1]
+    return days[days > before], batch["close"].to_numpy(np.float64)[days > before]
+
+
+def _sums(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The sum of each range of ``values``; no range is empty."""
+    sizes = end - first
+    ends = np.cumsum(sizes)
+    return np.add.reduceat(values[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])], ends - sizes)
 
 
 def stream_prices(lines: DataFrame) -> DataFrame:
@@ -64,8 +80,8 @@ def stream_prices(lines: DataFrame) -> DataFrame:
     return parse_ticks(lines, keep=["arrived_at"])
 
 
-def ingest(lines: DataFrame, out: str, checkpoint: str) -> None:
-    """Append parsed prices to ``out/prices`` and malformed lines to ``out/quarantine``.
+def ingest(lines: DataFrame, run_dir: str, every: str | None = None) -> StreamingQuery:
+    """Append parsed prices to ``run_dir/prices`` and malformed lines to ``run_dir/quarantine``.
 
     Each micro-batch writes both tables under its own batch id; a batch replayed after a
     failure overwrites exactly what it wrote before, so both tables stay exactly-once.
@@ -75,97 +91,72 @@ def ingest(lines: DataFrame, out: str, checkpoint: str) -> None:
         classified = classify_ticks(batch).persist()
         bad = classified.where(~F.col("well_formed")).select("tick_id", "feed", "value")
         good = parse_ticks(classified.where("well_formed").select("tick_id", "feed", "value"))
-        write_table(good.select(*PRICE_COLUMNS), f"{out}/prices/batch={batch_id}")
-        write_table(bad, f"{out}/quarantine/batch={batch_id}")
+        write_table(good.select(*PRICE_COLUMNS), f"{run_dir}/prices/batch={batch_id}")
+        write_table(bad, f"{run_dir}/quarantine/batch={batch_id}")
         classified.unpersist()
 
-    drain(lines.writeStream.foreachBatch(write_batch), checkpoint)
-
-
-def _signals(key, pdfs: Iterator[pd.DataFrame], state: GroupState, short: int, long: int):
-    feed, symbol = key
-    if state.exists:
-        last_day, n, closes, prev_gap = state.get
-        closes = list(closes)
-    else:
-        last_day, n, closes, prev_gap = None, 0, [], None
-    micros = [_micros(c) for c in closes]
-    rows = []
-    batch = _in_arrival_order(pdfs)
-    for rec in batch.itertuples(index=False):
-        day = _day(rec.date)
-        if last_day is not None and day <= last_day:
-            continue
-        last_day, n = day, n + 1
-        micros.append(_micros(rec.close))
-        closes.append(float(rec.close))
-        micros, closes = micros[-long:], closes[-long:]
-        gap = None
-        if n >= long:
-            diff = long * sum(micros[-short:]) - short * sum(micros)
-            gap = (diff > 0) - (diff < 0)
-            if n > long and prev_gap is not None:
-                side = "buy" if prev_gap < 0 < gap else "sell" if prev_gap > 0 > gap else None
-                if side:
-                    rows.append((feed, symbol, _date(day), sum(closes[-short:]) / short, sum(closes) / long, side))
-        prev_gap = gap
-    state.update((last_day, n, closes, prev_gap))
-    if rows:
-        yield pd.DataFrame(rows, columns=["feed", "symbol", "date", "sma_short", "sma_long", "side"])
-
-
-def signals_stream(prices: DataFrame, short: int = 10, long: int = 40) -> DataFrame:
-    """Crossover signals per feed and symbol, kept across micro-batches in state."""
+    return start(lines.writeStream.foreachBatch(write_batch), f"{run_dir}/_checkpoint", every)
+
+
+def _signals(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState, keys: list[str], order: list[str], short: int, long: int):
+    last_day, n, held, prev_gap = state.get if state.exists else (None, 0, [], None)
+    days, new = _new_observations(pdfs, order, last_day)
+    if not len(days):
+        return
+    closes = np.concatenate([np.array(held, np.float64), new])
+    sums = np.concatenate([[0], np.cumsum(_micros(closes))])
+    at = np.arange(len(held) + 1, len(closes) + 1)  # the end of the windows of each new observation
+    full = n + np.arange(1, len(new) + 1) >= long
+    difference = long * (sums[at] - sums[np.maximum(at - short, 0)]) - short * (sums[at] - sums[np.maximum(at - long, 0)])
+    gap = np.where(full, (difference > 0).astype(int) - (difference < 0).astype(int), 0)
+    before = np.concatenate([[prev_gap or 0], gap[:-1]])  # 0, which never signals, where there was no full window
+    cross = np.flatnonzero(before * gap < 0)
+    state.update((int(days[-1]), n + len(new), closes[-long:].tolist(), int(gap[-1]) if full[-1] else None))
+    if len(cross):
+        ends = at[cross]
+        yield pd.DataFrame(
+            {k: v for k, v in zip(keys, key)}
+            | {"date": _dates(days[cross]), "sma_short": _sums(closes, ends - short, ends) / short, "sma_long": _sums(closes, ends - long, ends) / long}
+            | {"side": np.where(gap[cross] > 0, "buy", "sell")}
+        )
+
+
+def signals_stream(prices: DataFrame, short: int = 10, long: int = 40, keys: tuple[str, ...] = ("feed", "symbol"), order: tuple[str, ...] = ("arrived_at", "tick_id")) -> DataFrame:
+    """Crossover signals per key, kept across micro-batches in state."""
     ship_package(prices.sparkSession)
-    return prices.groupBy("feed", "symbol").applyInPandasWithState(
-        lambda k, it, st: _signals(k, it, st, short, long),
-        SIGNAL_SCHEMA,
+    return prices.groupBy(*keys).applyInPandasWithState(
+        lambda k, it, st: _signals(k, it, st, list(keys), list(order), short, long),
+        ", ".join(f"{k} string" for k in keys) + SIGNAL_SCHEMA[SIGNAL_SCHEMA.index(", date") :],
         SIGNAL_STATE,
         "append",
         GroupStateTimeout.NoTimeout,
     )
 
 
-def _windows(key, pdfs: Iterator[pd.DataFrame], state: GroupState, short: int, long: int, joined: bool):
-    feed, symbol = key
-    if state.exists:
-        last_day, days, closes = state.get
-        days, closes = list(days), list(closes)
-    else:
-        last_day, days, closes = None, [], []
-    keep = long if joined else short
-    rows = []
-    batch = _in_arrival_order(pdfs)
-    for rec in batch.itertuples(index=False):
-        day = _day(rec.date)
-        if last_day is not None and day <= last_day:
-            continue
-        if last_day is not None:
-            # The new observation closes every window ending before it.
-            for end in range(last_day, min(day - 1, last_day + short - 1) + 1):
-                inside = [c for d, c in zip(days, closes) if d >= end - short + 1]
-                if not inside:
-                    continue
-                if joined:
-                    wide = [c for d, c in zip(days, closes) if d >= end - long + 1]
-                    rows.append((feed, symbol, _date(end), sum(inside) / len(inside), sum(wide) / len(wide)))
-                else:
-                    total = sum(inside)
-                    rows.append(
-                        (feed, symbol, _date(end - short + 1), _date(end), len(inside), total, total / len(inside))
-                    )
-        last_day = day
-        days.append(day)
-        closes.append(float(rec.close))
-        kept = [(d, c) for d, c in zip(days, closes) if d > day - keep]
-        days, closes = [d for d, _ in kept], [c for _, c in kept]
-    state.update((last_day, days, closes))
+def _windows(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState, short: int, long: int, joined: bool):
+    last_day, held_days, held = state.get if state.exists else (None, [], [])
+    new_days, new = _new_observations(pdfs, ["arrived_at", "tick_id"], last_day)
+    if not len(new_days):
+        return
+    days, closes = np.concatenate([np.array(held_days, np.int64), new_days]), np.concatenate([np.array(held, np.float64), new])
+    kept = days > days[-1] - (long if joined else short)
+    state.update((int(days[-1]), days[kept].tolist(), closes[kept].tolist()))
+    # An observation closes the windows that end from its predecessor's day to the day before it.
+    later = np.arange(max(len(held_days), 1), len(days))
+    n = np.minimum(days[later] - days[later - 1], short)
+    if not n.sum():
+        return
+    upto = np.repeat(later, n)
+    ends = np.repeat(days[later - 1] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    first = np.searchsorted(days, ends - short + 1)
+    total = _sums(closes, first, upto)
+    found = {"feed": key[0], "symbol": key[1]}
     if joined:
-        cols = ["feed", "symbol", "window_end", "sma_short", "sma_long"]
+        wide = np.searchsorted(days, ends - long + 1)
+        found |= {"window_end": _dates(ends), "sma_short": total / (upto - first), "sma_long": _sums(closes, wide, upto) / (upto - wide)}
     else:
-        cols = ["feed", "symbol", "window_start", "window_end", "n", "total", "mean"]
-    if rows:
-        yield pd.DataFrame(rows, columns=cols)
+        found |= {"window_start": _dates(ends - short + 1), "window_end": _dates(ends), "n": upto - first, "total": total, "mean": total / (upto - first)}
+    yield pd.DataFrame(found)
 
 
 def sliding_stream(prices: DataFrame, length: int = 10) -> DataFrame:
@@ -192,6 +183,12 @@ def joined_stream(prices: DataFrame, short: int = 10, long: int = 40) -> DataFra
     )
 
 
-def run_to_table(results: DataFrame, out: str, checkpoint: str) -> None:
-    """Append a stateful stream's rows to a Parquet table, exactly once."""
-    drain(append_parquet(results, out), checkpoint)
+def arrival_means_stream(prices: DataFrame, short: int = 10, long: int = 40) -> DataFrame:
+    """Mean prices of the last ``short`` and ``long`` seconds of arrival, for windows that hold
+    exactly one price a second; a window is final once a price arrives at its end or later."""
+    return full_window_means(prices.withWatermark("arrived_at", "0 seconds"), short, long)
+
+
+def run_to_table(results: DataFrame, run_dir: str, name: str, every: str | None = None) -> StreamingQuery:
+    """Append a stream's rows to the Parquet table ``run_dir/name``, exactly once."""
+    return start(append_parquet(results, f"{run_dir}/{name}"), f"{run_dir}/_checkpoint", every)

@@ -146,3 +146,19 @@ def test_ranking_recall(spark):
     ranked = spark.createDataFrame([(1, 11), (1, 13), (2, 10)], "request_id long, page_id long")
     found = sorted(map(tuple, C.ranking_recall(requests, expected, ranked).collect()))
     assert found == [(1, 2, 2, 1, 0.5), (2, 0, 1, 0, None), (3, 1, 0, 0, 0.0)]
+
+
+def test_next_steps_of_an_answer(spark):
+    """Invented answers: steps before the heading, odd white space, empty and repeated items."""
+    cases = [("Summary\n- a\nNext steps\n - call B - today\n-\n- c", ["call B - today", "c"]), ("\u00a0NEXT STEPS: \r\n-\u2003x\ttwo \r\ntext\n-x\n-x\nNext steps\n--y", ["x\ttwo", "x", "x", "-y"]),
+             ("Next steps are\n- a", []), ("- a", []), ("next steps", []), (None, [])]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "i int, text string")
+    assert {r.i: r.steps for r in rows.select("i", C.next_steps(F.col("text")).alias("steps")).collect()} == {i: steps for i, (_, steps) in enumerate(cases)}
+
+
+def test_each_answered_request_is_in_one_table(spark, odd, tmp_path):
+    steps = PC.action_items(spark, odd, str(tmp_path / "steps"))
+    without = spark.read.parquet(str(tmp_path / "steps" / "without_steps"))
+    answered = {r[0] for r in PC.final_responses(spark, odd).where("NOT used_fallback").select("request_id").collect()}
+    with_steps, rest = {r.request_id for r in steps.collect()}, [r.request_id for r in without.collect()]
+    assert with_steps and not with_steps & set(rest) and with_steps | set(rest) == answered and len(rest) == len(set(rest))

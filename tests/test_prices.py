@@ -1,4 +1,6 @@
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ ORACLE_PAIRS = [
     (PP.quote_profile, PP.QUOTE_PROFILE_SQL),
     (PP.quote_quarantine, PP.QUOTE_QUARANTINE_SQL),
     (PP.incremental_closes, PP.DAILY_CLOSES_SQL),
+    (PP.line_signals, PP.LINE_SIGNALS_SQL),
+    (PP.crossover_backtest, PP.CROSSOVER_BACKTEST_SQL),
     (PP.orders_crossovers, PP.ORDERS_CROSSOVER_SIGNALS_SQL),
     (PP.orders_rebased, PP.ORDERS_REBASED_ALIGNMENT_SQL),
 ]
@@ -126,3 +130,62 @@ def test_exported_lines_read_back(spark):
     assert got[" a", 12][1:] == (None, 1e-7 * (3.0 / 7.0), True)
     assert got["007", 12] == ("2020-03-12 nan nan", None, None, True)
     assert got["x", 11] == ("2020-03-11 3.0 nan", 3.0, None, False)
+
+
+def _traded(closes, short, long):
+    """Trades of one symbol by going through its days in order: start, end, growth."""
+    mean = lambda i, n: sum(closes[i - n + 1 : i + 1]) * (long * short // n)
+    gaps = [mean(i, short) - mean(i, long) if i + 1 >= long else None for i in range(len(closes))]
+    opened, found = None, []
+    for i in range(long, len(closes)):
+        if gaps[i - 1] < 0 < gaps[i] and opened is None:
+            opened = i
+        elif gaps[i - 1] > 0 > gaps[i] and opened is not None:
+            found.append((opened, i, closes[i] / closes[opened]))
+            opened = None
+    return found + ([(opened, len(closes) - 1, closes[-1] / closes[opened])] if opened is not None else [])
+
+
+def _random_series(spark, n_symbols=6, days=900):
+    """Invented whole prices; few different values, so that gaps are often zero."""
+    pick = random.Random(2)
+    series = {f"S{k}": [pick.randrange(8, 13) for _ in range(days - 100 * k)] for k in range(n_symbols)} | {"short": [3, 4]}
+    first = dt.date(2019, 6, 1)
+    rows = [(s, first + dt.timedelta(days=i), float(c)) for s, closes in series.items() for i, c in enumerate(closes)]
+    return series, first, spark.createDataFrame(rows, "symbol string, date date, close double")
+
+
+def test_backtest_equals_trading_day_by_day(spark):
+    series, _, closes = _random_series(spark)
+    for r in PR.backtest(closes, short=2, long=5).collect():
+        made = _traded(series[r.symbol], 2, 5)
+        assert r.n_trades == len(made) and math.isclose(r.strategy_growth, math.prod(t[2] for t in made))
+        assert r.hold_growth == series[r.symbol][-1] / series[r.symbol][0]
+
+
+def test_buys_and_sells_without_effect_make_no_trade(spark):
+    """Bought at 10 and sold at 12, bought at 8 and still held at 10."""
+    prices = [9, 9, 10, 12, 11, 8, 10]
+    day = lambda i: dt.date(2020, 1, 1 + i)
+    closes = spark.createDataFrame([("A", day(i), float(p)) for i, p in enumerate(prices)], "symbol string, date date, close double")
+    signals = spark.createDataFrame([("A", day(i), s) for i, s in [(1, "sell"), (2, "buy"), (3, "sell"), (4, "sell"), (5, "buy"), (6, "buy")]], "symbol string, date date, side string")
+    made = PR.signal_trades(signals, closes).orderBy("started").collect()
+    assert [(r.started, r.ended, r.growth) for r in made] == [(day(2), day(3), 1.2), (day(5), day(6), 1.25)]
+
+
+def test_walk_forward_chooses_by_earlier_trades_only(spark):
+    series, first, closes = _random_series(spark)
+    rules = {(s, n): [(first + dt.timedelta(days=a), first + dt.timedelta(days=b), g) for c in series.values() for a, b, g in _traded(c, s, n)] for s in (2, 3) for n in (5, 8)}
+    expected = {}
+    for year in {t[0].year for made in rules.values() for t in made}:
+        past = {rule: [g for _, end, g in made if end.year < year] for rule, made in rules.items()}
+        ranked = sorted((-round(sum(g) / len(g), 9), rule) for rule, g in past.items() if g)
+        if ranked:
+            rule = ranked[0][1]
+            expected[year] = (*rule, len(past[rule]), -ranked[0][0], [g for start, _, g in rules[rule] if start.year == year])
+    found = PR.walk_forward(closes, (2, 3), (5, 8)).collect()
+    assert {r.year for r in found} == set(expected)
+    for r in found:
+        short, long, n_past, past, new = expected[r.year]
+        assert (r.short_window, r.long_window, r.n_past, r.n_new) == (short, long, n_past, len(new))
+        assert math.isclose(r.past_growth, past, rel_tol=1e-8) and (not new or math.isclose(r.new_growth, sum(new) / len(new)))

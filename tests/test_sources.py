@@ -1,3 +1,7 @@
+import os
+import subprocess
+import sys
+
 from tessera.operators import pairs as P
 from tessera.operators import valence as V
 from tessera.sources import readers as R
@@ -37,3 +41,14 @@ def test_pair_files_round_trip(spark, tmp_path):
     write_lines(means, tab_pair("key", means["mean_valence"].cast("string")), str(tmp_path / "out"))
     back = {k: float(v) for k, v in (r.value.split("\t") for r in spark.read.text(str(tmp_path / "out")).collect())}
     assert back == {"x": 1.5, "y": -3.0}
+
+
+def test_a_plain_local_session_writes_its_outputs(odd, tmp_path):
+    """Without any settings of the machine; a process of its own, as a session keeps its settings."""
+    code = (
+        "import sys; from tessera.session import local_session; from tessera.plans import valence\n"
+        "spark = local_session(cores=2); assert not spark.conf.get('spark.checkpoint.dir', None)\n"
+        "assert valence.valence_by_author(spark, sys.argv[1]).count() > 0"
+    )
+    env = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
+    subprocess.run([sys.executable, "-c", code, odd], check=True, env=env)

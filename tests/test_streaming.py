@@ -1,8 +1,12 @@
 import os
+import time
+
+from pyspark.sql import functions as F
 
 from tessera.plans import context as PC
 from tessera.plans import prices as PP
 from tessera.plans import valence as PV
+from tessera.sources.keyed import KeyedTable
 from tessera.sources.readers import read_table_stream
 from tessera.sources.sinks import read_back
 from tessera.streaming import jobs as SJ
@@ -24,7 +28,7 @@ def test_running_valence_survives_restart(spark, sf01, tmp_path):
     out = str(tmp_path / "valence")
     lexicon = PV.lexicon(spark, sf01)
     _two_runs(spark, sf01, tmp_path, "speech_lines", ["line_id"],
-              lambda s: SJ.speech_valence(s, lexicon, out, out + "/_checkpoint"))
+              lambda s: SJ.speech_valence(s, lexicon, out))
     ok, why = same_rows(spark_rows(SJ.current_valence(spark, out)), spark_rows(PV.valence_by_author(spark, sf01)))
     assert ok, why
 
@@ -32,7 +36,7 @@ def test_running_valence_survives_restart(spark, sf01, tmp_path):
 def test_incremental_closes_survive_restart(spark, sf01, tmp_path):
     out = str(tmp_path / "closes")
     _two_runs(spark, sf01, tmp_path, "price_quotes", ["received_at", "quote_id"],
-              lambda s: SJ.incremental_closes(s, out, out + "/_checkpoint"))
+              lambda s: SJ.incremental_closes(s, out))
     ok, why = same_rows(spark_rows(SJ.current_closes(spark, out)), spark_rows(PP.daily_closes(spark, sf01)))
     assert ok, why
 
@@ -41,9 +45,49 @@ def test_streaming_prompts_survive_restart(spark, sf01, tmp_path):
     out = str(tmp_path / "prompts")
     hits = PC.read_table(spark, sf01, "search_hits")
     pages = PC.C.hit_pages(hits, PC._texts(spark, sf01))
-    contexts = PC.C.assemble_contexts(pages.select("request_id").distinct(), pages).select("request_id", "context")
+    contexts = PC.C.assemble_contexts(pages.select("request_id").distinct(), pages)
+    SJ.context_table(spark, out).upsert(contexts.selectExpr("request_id", "context", "1L AS version"))
     _two_runs(spark, sf01, tmp_path, "help_requests", ["submitted_at", "request_id"],
-              lambda s: SJ.request_prompts(s, contexts, out + "/rows", out + "/_checkpoint"))
-    got = read_back(spark, out + "/rows").select("request_id", "context", "instruction", "prompt")
+              lambda s: SJ.request_prompts(s, out))
+    got = read_back(spark, out + "/prompts").select("request_id", "context", "instruction", "prompt")
     ok, why = same_rows(spark_rows(got), spark_rows(PC.prompts_from_search_hits(spark, sf01)))
     assert ok, why
+
+
+def test_keyed_table_merges_each_batch_once(spark, tmp_path):
+    added = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table = KeyedTable(spark, str(tmp_path / "table"), ["k"], "k string, n long", added, buckets=4)
+    assert table.read().count() == 0
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, n long")
+    table.upsert(rows(("a", 1), ("b", 2), (None, 5)), "0")
+    before = table._current()
+    table.upsert(rows(("a", 10), ("a", 20)), "1")
+    table.upsert(rows(("a", 10), ("a", 20)), "1")
+    table.upsert(rows(), "2")
+    assert len({b for b in before if before[b] != table._current()[b]}) == 1
+    again = KeyedTable(spark, str(tmp_path / "table"), ["k"], "k string, n long", added, buckets=4)
+    again.upsert(rows(("a", 10)), "1")
+    assert {r.k: r.n for r in again.read().collect()} == {"a": 31, "b": 2, None: 5}
+    assert [r.n for r in again.near(rows(("b", 0))).where("k = 'b'").collect()] == [2]
+
+
+def test_latest_pages_are_merged_into_an_earlier_table(spark, sf01, tmp_path):
+    once = spark_rows(PC.latest_page_by_url(spark, sf01, str(tmp_path / "pages")))
+    assert same_rows(spark_rows(PC.latest_page_by_url(spark, sf01, str(tmp_path / "pages"))), once)[0]
+
+
+def test_price_lines_resume_in_the_same_folder(spark, sf01, tmp_path):
+    """Quotes of a first span, then all: nothing is lost or repeated, also when the stream keeps running."""
+    tables, run_dir = str(tmp_path / "tables"), str(tmp_path / "run")
+    quotes = spark.read.parquet(os.path.join(sf01, "price_quotes.parquet"))
+    quotes.where("ts < '2022-06-01'").write.parquet(f"{tables}/price_quotes.parquet")
+    assert 0 < PP.line_signals(spark, tables, run_dir).count()
+    query = PP.start_line_signals(spark, sf01, run_dir, every="1 second")
+    expected = PP.line_signals(spark, sf01)
+    while not query.lastProgress or query.status["isDataAvailable"] or query.status["isTriggerActive"]:
+        time.sleep(0.2)
+    assert query.isActive
+    query.stop()
+    for _ in range(2):
+        ok, why = same_rows(spark_rows(PP.line_signals(spark, sf01, run_dir)), spark_rows(expected))
+        assert ok, why

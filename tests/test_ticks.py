@@ -1,6 +1,8 @@
 import datetime as dt
 import os
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators import ticks as TK
@@ -44,8 +46,8 @@ def test_observations_drop_resent_and_late(spark):
 
 def _run(spark, src, out, transform, make_rows):
     prices = ST.stream_prices(read_table_stream(spark, src, "tick_lines", max_files=1))
-    ST.run_to_table(transform(prices), out, out + "_checkpoint")
-    return read_back(spark, out)
+    ST.run_to_table(transform(prices), out, "rows")
+    return read_back(spark, f"{out}/rows")
 
 
 def test_stream_equals_batch_across_restart(spark, sf01, tmp_path):
@@ -53,8 +55,8 @@ def test_stream_equals_batch_across_restart(spark, sf01, tmp_path):
     table = os.path.join(sf01, "tick_lines.parquet")
     order = ["arrived_at", "tick_id"]
     write_parts(table, src, "tick_lines", order, 6, 0, 3)
-    outs = {"signals": str(tmp_path / "signals"), "sliding": str(tmp_path / "sliding"), "joined": str(tmp_path / "joined")}
-    jobs = {"signals": ST.signals_stream, "sliding": lambda p: ST.sliding_stream(p, 10), "joined": ST.joined_stream}
+    outs = {name: str(tmp_path / name) for name in ("signals", "sliding", "joined", "arrivals")}
+    jobs = {"signals": ST.signals_stream, "sliding": lambda p: ST.sliding_stream(p, 10), "joined": ST.joined_stream, "arrivals": ST.arrival_means_stream}
     for key, job in jobs.items():
         _run(spark, src, outs[key], job, None)
     write_parts(table, src, "tick_lines", order, 6, 3, 6)
@@ -69,15 +71,17 @@ def test_stream_equals_batch_across_restart(spark, sf01, tmp_path):
     batch_joined = PT.joined_means_batch(spark, sf01)
     ok, why = same_rows(spark_rows(results["joined"].select(*batch_joined.columns)), spark_rows(batch_joined))
     assert ok, why
+    ok, why = same_rows(spark_rows(results["arrivals"]), duckdb_rows(sf01, PT.ARRIVAL_MEANS_SQL)[1])
+    assert ok, why
 
 
 def test_ingest_is_exactly_once_across_restart(spark, sf01, tmp_path):
     src, out = str(tmp_path / "ticks"), str(tmp_path / "out")
     table = os.path.join(sf01, "tick_lines.parquet")
     write_parts(table, src, "tick_lines", ["tick_id"], 4, 0, 2)
-    ST.ingest(read_table_stream(spark, src, "tick_lines", max_files=1), out, out + "/_checkpoint")
+    ST.ingest(read_table_stream(spark, src, "tick_lines", max_files=1), out)
     write_parts(table, src, "tick_lines", ["tick_id"], 4, 2, 4)
-    ST.ingest(read_table_stream(spark, src, "tick_lines", max_files=1), out, out + "/_checkpoint")
+    ST.ingest(read_table_stream(spark, src, "tick_lines", max_files=1), out)
     prices = read_back(spark, out + "/prices").select(*ST.PRICE_COLUMNS)
     ok, why = same_rows(spark_rows(prices), spark_rows(PT.parse_ticks(spark, sf01)))
     assert ok, why
@@ -95,6 +99,14 @@ def test_batch_signals_on_observations(spark):
     assert [(r.date.day, r.side) for r in sig] == [(10, "buy"), (11, "sell")]
 
 
+def test_rounding_to_millionths_is_exact():
+    """Prices halfway between millionths, and huge ones, round as their shortest decimals do."""
+    prices = [1.0000005, 2.5000015, 0.1, -3.0000005, 1e-7, 123456.7890125, 1e24, 5e300, 700000000000.0000005]
+    exact = [int(Decimal(repr(p)).scaleb(6).to_integral_value(ROUND_HALF_UP)) for p in prices]
+    assert ST._micros(np.array(prices)).tolist() == exact
+    assert ST._micros(np.array(prices[:6])).tolist() == exact[:6]
+
+
 ORACLE_PAIRS = [
     (PT.parse_ticks, PT.PARSE_TICKS_SQL),
     (PT.observations, PT.TICK_OBSERVATIONS_SQL),

@@ -138,3 +138,18 @@ ORACLE_PAIRS = [
 def test_parsers_match_reference_sql_on_odd_tables(spark, odd, job, sql):
     ok, why = same_rows(spark_rows(job(spark, odd)), duckdb_rows(odd, sql)[1])
     assert ok, why
+
+
+def test_years_of_files_by_their_first_date_line(spark):
+    lines = [("a_1", 2, '<date="March 4, 1797">'), ("a_1", 3, '<date="May 1, 1800">'), ("a_2", 1, ' \t<date="FEBRUARY 29, 2024">\r'), ("b_1", 1, '<date="February 30, 2024">'),
+             ("b_1", 2, 'said <date="May 1, 1800">'), ("b_2", 1, '<date="May 01, 1801"> '), ("b_3", 5, '<date="Mai 1, 1801">'), ("b_3", 5, '<date="June 3, 0999">')]
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(lines)], "line_id long, file_name string, line_no int, value string")
+    assert {r.file_name: r.year for r in V.file_years(rows).collect()} == {"a_1": 1797, "a_2": 2024, "b_2": 1801, "b_3": 999}
+
+
+def test_sums_over_years_equal_those_by_author(spark, odd):
+    years = PV.valence_by_year(spark, odd)
+    pooled = years.groupBy("author").agg(F.sum("valence_sum").alias("valence_sum"), F.sum("n_words").alias("n_words"))
+    ok, why = same_rows(spark_rows(pooled), spark_rows(PV.valence_by_author(spark, odd).select("author", "valence_sum", "n_words")))
+    assert ok, why
+    assert years.where("year IS NOT NULL").count() > 0
