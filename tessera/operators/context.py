@@ -4,8 +4,8 @@ per-request contexts, routing, prompt datasets and the merge of model answers.
 Scale notes. Pages are de-duplicated by ``page_id`` with one shuffle, and that hash
 partitioning is reused by the join with search hits. Contexts gather at most one row per
 hit of a request (ranks 1 to 10), so the per-request list is bounded. BM25 keeps only the
-postings of query terms; a very common term makes the term join heavy, and adaptive
-execution splits such skewed partitions.
+postings of query terms and leaves common words out of the join that finds pages, where their
+scores cannot decide (see ``rank_pages``).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from tessera.functions import text as T
 from tessera.functions.html import paragraph_text
 from tessera.functions.misc import host_in_site, url_host
+from tessera.sources.sinks import written
 
 # Returned instead of a model answer when a request has no context or no usable answer.
 FALLBACK_RESPONSE = "Could not retrieve content from the search results."
@@ -120,17 +121,44 @@ def query_terms(requests: DataFrame, question_col: str = "question") -> DataFram
     return toks
 
 
-def rank_pages(terms: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
+def term_bounds(scores: DataFrame, k: int) -> DataFrame:
+    """Per term, its highest score in any page and its ``k``-th highest, if it has one: ``term, most, kth``."""
+    w = Window.partitionBy("term").orderBy(F.col("w").desc())
+    top = scores.select("term", "w").withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    return top.groupBy("term").agg(F.max("w").alias("most"), F.max(F.when(F.col("_r") == k, F.col("w"))).alias("kth"))
+
+
+def rank_pages(terms: DataFrame, index: DataFrame, folder: str, k: int = 10) -> DataFrame:
     """BM25 top-``k`` pages per request from a term index: ``request_id, page_id, rank, score``.
 
-    Ties go to the smaller page id. Only postings of query terms meet the requests, and
-    the per-request limit runs as a windowed group limit after the sum.
+    Ties go to the smaller page id. Pages that cannot be among the best are never scored in full:
+    ``k`` pages reach the ``k``-th highest score of a request's best term, so its weakest terms,
+    as long as their highest scores together stay below that, lead to no page on their own. Pages
+    of the other terms are summed up first, and only those that could still reach the ``k``-th
+    best of these sums are looked up under the weak terms. Common words thus drop out of the
+    large join, and the result is that of scoring every page. The bounds of the terms and the
+    first sums are written to ``folder``, as each is read twice.
     """
     scores = bm25_term_scores(index)
-    needed = scores.join(terms.select("term").distinct(), "term", "left_semi")
-    hits = terms.join(needed, "term").groupBy("request_id", "page_id").agg(F.sum("w").alias("score"))
-    w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("page_id"))
-    ranked = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    request = Window.partitionBy("request_id")
+    weakest = request.orderBy("most", "term").rowsBetween(Window.unboundedPreceding, 0)
+    bound = terms.join(written(term_bounds(scores, k), f"{folder}/term_bounds"), "term")
+    bound = bound.withColumn("_floor", F.coalesce(F.max("kth").over(request), F.lit(0))).withColumn("_weak", F.sum("most").over(weakest) < F.col("_floor"))
+    bound = bound.withColumn("_rest", F.sum(F.when(F.col("_weak"), F.col("most")).otherwise(0)).over(request))
+
+    strong = bound.where(~F.col("_weak")).select("request_id", "term", "_rest")
+    found = strong.join(scores, "term").groupBy("request_id", "page_id").agg(F.sum("w").alias("score"), F.first("_rest").alias("_rest"))
+    found = written(found, f"{folder}/first_sums")
+    best = request.orderBy(F.col("score").desc(), F.col("page_id"))
+    top = found.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
+    kth = top.groupBy("request_id").agg(F.max(F.when(F.col("_r") == k, F.col("score"))).alias("_kth"))
+    hopeful = found.join(kth, "request_id").where(F.col("score") + F.col("_rest") >= F.coalesce("_kth", F.lit(0))).select("request_id", "page_id", "score")
+
+    wanted = hopeful.join(bound.where("_weak").select("request_id", "term"), "request_id")
+    weak = wanted.hint("shuffle_hash").join(scores, ["term", "page_id"])  # the few pairs are looked up, not the whole index
+    whole = hopeful.unionByName(weak.select("request_id", "page_id", F.col("w").alias("score")))
+    hits = whole.groupBy("request_id", "page_id").agg(F.sum("score").alias("score"))
+    ranked = hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("request_id", "page_id", F.col("rank").cast("int").alias("rank"), F.col("score").cast("long"))
 
 

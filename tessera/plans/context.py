@@ -11,7 +11,7 @@ from tessera.operators import context as C
 from tessera.session import run_folder
 from tessera.sources.keyed import KeyedTable
 from tessera.sources.readers import read_table, read_table_stream
-from tessera.sources.sinks import read_back, write_table
+from tessera.sources.sinks import read_back, write_table, written
 from tessera.streaming import jobs as SJ
 
 FILTER_SITE = "example.org"
@@ -64,18 +64,15 @@ def page_term_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.postings(_texts(spark, tables_dir))
 
 
-def _stored_index(spark: SparkSession, texts: DataFrame, job: str) -> DataFrame:
-    """Build the term index once, write it under the shared folder and read it back, so
+def _ranked(texts: DataFrame, requests: DataFrame, out: str) -> DataFrame:
+    """The best pages for each request, with the term index of ``texts`` written once to ``out``, so
     the ranking's statistics and scores read a table instead of re-parsing pages."""
-    out = run_folder(spark, job)
-    write_table(C.term_index(texts), f"{out}/term_index")
-    return read_back(spark, f"{out}/term_index")
+    return C.rank_pages(C.query_terms(requests), written(C.term_index(texts), f"{out}/term_index"), out, TOP_K)
 
 
 def top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BM25 top ten stored pages for every request."""
-    index = _stored_index(spark, _texts(spark, tables_dir), "top_pages")
-    return C.rank_pages(C.query_terms(_requests(spark, tables_dir)), index, TOP_K)
+    return _ranked(_texts(spark, tables_dir), _requests(spark, tables_dir), run_folder(spark, "top_pages"))
 
 
 def ranking_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,8 +90,7 @@ def benchmark_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("item_id").alias("request_id"),
         T.first_tokens_joined("text", BENCHMARK_QUESTION_TOKENS).alias("question"),
     )
-    index = _stored_index(spark, C.page_texts(read_table(spark, tables_dir, "pages")), "benchmark_top_pages")
-    return C.rank_pages(C.query_terms(requests), index, TOP_K)
+    return _ranked(C.page_texts(read_table(spark, tables_dir, "pages")), requests, run_folder(spark, "benchmark_top_pages"))
 
 
 def hit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,10 +131,7 @@ def prompts_from_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = _requests(spark, tables_dir)
     write_table(_texts(spark, tables_dir), f"{out}/page_texts")
     texts = read_back(spark, f"{out}/page_texts")
-    write_table(C.term_index(texts), f"{out}/term_index")
-    index = read_back(spark, f"{out}/term_index")
-    write_table(C.rank_pages(C.query_terms(requests), index, TOP_K), f"{out}/hits")
-    hits = read_back(spark, f"{out}/hits").withColumn("hit_id", F.col("page_id"))
+    hits = written(_ranked(texts, requests, out), f"{out}/hits").withColumn("hit_id", F.col("page_id"))
     routed = C.route(C.assemble_contexts(requests, C.hit_pages(hits, texts)))
     write_table(routed, f"{out}/contexts")
     contexts = read_back(spark, f"{out}/contexts")

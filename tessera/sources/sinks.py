@@ -23,6 +23,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that later steps don't repeat its work."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_back(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a table written by ``write_table``; cuts the lineage of the writing job."""
     reader = spark.read

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import random
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -57,13 +58,13 @@ def test_site_filter_and_status(spark):
     assert hosts["docs.example.org"] == (3, 1, 3)
 
 
-def test_bm25_ranks_and_ties(spark):
+def test_bm25_ranks_and_ties(spark, tmp_path):
     texts = spark.createDataFrame(
         [(1, "u1", "red fox"), (2, "u2", "red red"), (3, "u3", "blue sky"), (4, "u4", "red fox")],
         "page_id long, url string, page_text string",
     )
     requests = spark.createDataFrame([(7, "Red?"), (8, None), (9, "green")], "request_id long, question string")
-    hits = C.rank_pages(C.query_terms(requests), C.term_index(texts), 10).orderBy("rank").collect()
+    hits = C.rank_pages(C.query_terms(requests), C.term_index(texts), str(tmp_path)).orderBy("rank").collect()
     assert [(r.request_id, r.page_id, r.rank) for r in hits] == [(7, 2, 1), (7, 1, 2), (7, 4, 3)]
     n, avgdl, df = 4, 2.0, 3
     idf = math.log(1 + (n - df + 0.5) / (df + 0.5))
@@ -71,6 +72,22 @@ def test_bm25_ranks_and_ties(spark):
     assert hits[0].score == w
 
 
+def test_pruned_ranking_equals_scoring_every_page(spark, tmp_path):
+    """Invented pages of few words, some in nearly all of them, so that scores often tie."""
+    pick = random.Random(4)
+    words = ["the"] * 30 + ["a"] * 20 + ["is"] * 9 + [f"w{chr(97 + i)}" for i in range(12)]
+    text = lambda n: " ".join(pick.choice(words) for _ in range(n))
+    texts = spark.createDataFrame([(i, "u", text(pick.randrange(1, 25))) for i in range(400)], "page_id long, url string, page_text string")
+    terms = C.query_terms(spark.createDataFrame([(i, text(pick.randrange(1, 7))) for i in range(120)], "request_id long, question string"))
+    index = C.term_index(texts)
+    every = terms.join(C.bm25_term_scores(index), "term").groupBy("request_id", "page_id").agg(F.sum("w").alias("score")).collect()
+    expected = []
+    for request in {r.request_id for r in every}:
+        best = sorted((-r.score, r.page_id) for r in every if r.request_id == request)[:5]
+        expected += [(request, page, rank, -score) for rank, (score, page) in enumerate(best, 1)]
+    assert sorted(map(tuple, C.rank_pages(terms, index, str(tmp_path), 5).collect())) == sorted(expected)
+
+
 def test_contexts_routing_and_responses(spark):
     requests = spark.createDataFrame([(i, None, None) for i in (1, 2, 3, 4)], "request_id long, notes string, question string")
     hits = spark.createDataFrame(
