@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import run_folder, table_path
+from tessera.session import delete_folder, run_folder, table_path
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 SLICE_BYTES = 1 << 21
@@ -29,7 +29,15 @@ def stored(df: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
     """
     path = run_folder(df.sparkSession, job)
     df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def drop_stored(*tables: DataFrame) -> None:
+    """Delete tables made by ``stored`` that no later step reads any more."""
+    for table in tables:
+        delete_folder(table.sparkSession, table.stored_at)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
