@@ -145,4 +145,5 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a word-piece tokenizer overlap in every document."""
     docs = table(spark, tables_dir, "documents")
-    return align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    found = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumnsRenamed({"n_left": "n_a", "n_right": "n_b"})
