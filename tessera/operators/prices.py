@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.misc import utc_date
-from tessera.operators.joins import small_side
-
-# Daily closes of one symbol fit comfortably in a broadcast: one row per calendar day.
-SERIES_BROADCAST_ROWS = 2_000_000
 
 
 def is_valid_price(price: Column | str) -> Column:
@@ -92,7 +88,7 @@ def rebase_factors(closes: DataFrame, base: str) -> DataFrame:
     """Per symbol, the anchor (earliest date shared with ``base``) and
     ``factor = base close / symbol close`` there: ``symbol, anchor, factor``."""
     base_closes = closes.where(F.col("symbol") == base).select("date", F.col("close").alias("_base"))
-    shared = closes.join(small_side(base_closes, SERIES_BROADCAST_ROWS), "date")
+    shared = closes.join(base_closes, "date")
     first = shared.groupBy("symbol").agg(F.min(F.struct("date", "_base", "close")).alias("_a"))
     return first.select(
         "symbol",
@@ -106,8 +102,7 @@ def rebase(closes: DataFrame, base: str) -> DataFrame:
 
     A symbol that never shares a date with the base has a null anchor and rebased value.
     """
-    factors = small_side(rebase_factors(closes, base), SERIES_BROADCAST_ROWS)
-    out = closes.join(factors, "symbol", "left")
+    out = closes.join(rebase_factors(closes, base), "symbol", "left")
     return out.select("symbol", "date", "close", "anchor", (F.col("close") * F.col("factor")).alias("rebased"))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql.window import Window
 
 from tessera.functions import text as T
 from tessera.functions.numbers import parse_integer
-from tessera.operators.joins import small_side
 
 # The four-word lexicon the project ships as its default (word, valence).
 INLINE_LEXICON = [("the", 1), ("a", 0), ("and", 2), ("there", 0)]
@@ -23,13 +22,13 @@ INLINE_LEXICON = [("the", 1), ("a", 0), ("and", 2), ("there", 0)]
 DATE_LINE = r'''^<date="([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})">\z'''
 MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november", "december"]
 
-# Lexicons larger than this are joined with a shuffle instead of a broadcast.
-LEXICON_BROADCAST_ROWS = 5_000_000
-
 
 def inline_lexicon(spark: SparkSession, entries=None) -> DataFrame:
-    """A lexicon given as (word, valence) pairs: ``word string, valence int``."""
-    return spark.createDataFrame(entries or INLINE_LEXICON, "word string, valence int")
+    """A lexicon given as (word, valence) pairs: ``word string, valence int``.
+
+    Spark cannot tell the size of a table made from values; this one is small enough to broadcast.
+    """
+    return F.broadcast(spark.createDataFrame(entries or INLINE_LEXICON, "word string, valence int"))
 
 
 def with_author(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
@@ -84,11 +83,10 @@ def lexicon_rejects(lines: DataFrame) -> DataFrame:
 def score_tokens(tokens: DataFrame, lexicon: DataFrame, how: str = "inner") -> DataFrame:
     """Attach ``valence`` to tokens whose ``word`` is a lexicon word (code point equality).
 
-    The lexicon is broadcast after a bounded size check; ``how='left'`` keeps unmatched
-    tokens with a null valence.
+    Spark broadcasts a lexicon within its size limit and shuffles for a larger one;
+    ``how='left'`` keeps unmatched tokens with a null valence.
     """
-    lex = small_side(lexicon.select("word", "valence"), LEXICON_BROADCAST_ROWS)
-    return tokens.join(lex, "word", how)
+    return tokens.join(lexicon.select("word", "valence"), "word", how)
 
 
 def mean_valence(scored: DataFrame, keys: list[str]) -> DataFrame:
