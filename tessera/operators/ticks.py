@@ -158,3 +158,25 @@ def full_window_means(prices: DataFrame, short: int = 10, long: int = 40) -> Dat
     return full.select(
         "feed", "symbol", F.col("span.end").alias("window_end"), (F.col("short") / short).alias("sma_short"), (F.col("long") / long).alias("sma_long")
     )
+
+
+def reconcile(obs: DataFrame, closes: DataFrame) -> DataFrame:
+    """Compare a feed's observations with the stored closes that it should repeat:
+    ``feed, symbol, date, tick_close, expected_close, ratio``.
+
+    A feed ``A/B`` repeats A's closes as they are and B's times one factor, which makes them equal
+    on the first date that has both. One row per date within the feed's span on which a symbol has
+    a price on either side. Feeds that don't name two different symbols are left out.
+    """
+    names = F.split("feed", "/", -1)
+    pair = (F.size(names) == 2) & (F.get(names, 0) != F.get(names, 1)) & (F.get(names, 0) != "") & (F.get(names, 1) != "")
+    spans = obs.groupBy("feed").agg(F.min("date").alias("_from"), F.max("date").alias("_to")).where(pair)
+    sides = spans.select("*", F.posexplode(names).alias("_second", "symbol"))
+    stored = sides.join(closes, "symbol").where(F.col("date").between(F.col("_from"), F.col("_to"))).select("feed", "symbol", "date", F.col("close").alias("_stored"))
+    seen = obs.join(spans.select("feed"), "feed", "left_semi").select("feed", "symbol", "date", F.col("close").alias("tick_close"))
+    both = seen.join(stored, ["feed", "symbol", "date"], "full").withColumn("_second", F.col("symbol") == F.get(names, 1))
+    shared = both.where(F.col("_second") & F.col("tick_close").isNotNull() & F.col("_stored").isNotNull())
+    factors = shared.groupBy("feed").agg(F.min(F.struct("date", (F.col("tick_close") / F.col("_stored")).alias("factor"))).alias("_f"))
+    expected = F.when(F.col("_second"), F.col("_stored") * F.col("_f.factor")).otherwise(F.col("_stored"))
+    out = both.join(factors, "feed", "left").withColumn("expected_close", expected).where("tick_close IS NOT NULL OR expected_close IS NOT NULL")
+    return out.select("feed", "symbol", "date", "tick_close", "expected_close", F.try_divide("tick_close", "expected_close").alias("ratio"))

@@ -130,6 +130,24 @@ def lexicon_coverage(tokens: DataFrame, lexicon: DataFrame, keys: list[str]) ->
     return agg.withColumn("coverage", F.col("n_scored").cast("double") / F.col("n_tokens"))
 
 
+def lexicon_candidates(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Words that the lexicon lacks, with the tone of the lines they stand in:
+    ``word, n, n_lines, n_scored, valence_sum, tone``.
+
+    ``n_scored`` and ``valence_sum`` cover the scored tokens of a word's lines, each line once.
+    Lines are dealt out once, so that words are counted and scores summed up where a line lies.
+    """
+    words = lines.select("line_id", "value").repartition("line_id").select("line_id", F.explode(T.tokens("value")).alias("word"))
+    counted = score_tokens(words.groupBy("line_id", "word").agg(F.count(F.lit(1)).alias("n")), lexicon, how="left")
+    line = Window.partitionBy("line_id")
+    scored = F.sum(F.when(F.col("valence").isNotNull(), F.col("n")).otherwise(0)).over(line)
+    toned = counted.select("word", "n", "valence", scored.alias("n_scored"), F.coalesce(F.sum(F.col("n") * F.col("valence")).over(line), F.lit(0)).alias("valence_sum"))
+    found = toned.where("valence IS NULL").groupBy("word").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_lines"), F.sum("n_scored").alias("n_scored"), F.sum("valence_sum").alias("valence_sum")
+    )
+    return found.withColumn("tone", F.when(F.col("n_scored") > 0, F.col("valence_sum") / F.col("n_scored")))
+
+
 def word_counts(tokens: DataFrame, keys: list[str]) -> DataFrame:
     """Occurrences of each word per key: ``keys..., word, n``."""
     return tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))

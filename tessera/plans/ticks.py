@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators import prices as PR
 from tessera.operators import ticks as TK
+from tessera.plans.prices import VALID_CLOSES_SQL
 from tessera.session import run_folder
 from tessera.sources.readers import read_table, read_table_stream
-from tessera.sources.sinks import read_back
+from tessera.sources.sinks import read_back, written
 from tessera.streaming import ticks as ST
 
 
@@ -39,6 +40,14 @@ def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TK.feed_quality(_lines(spark, tables_dir))
 
 
+def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole reconciliation job: the feed's observations beside the stored closes they repeat."""
+    out = run_folder(spark, "feed_reconciliation")
+    obs = written(TK.observations(_lines(spark, tables_dir)), f"{out}/observations")
+    closes = written(PR.daily_closes(read_table(spark, tables_dir, "price_quotes")), f"{out}/closes")
+    return written(TK.reconcile(obs, closes), f"{out}/compared")
+
+
 def sliding_means_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed ten-day sliding windows per feed and symbol, computed in batch."""
     return TK.sliding_means(TK.observations(_lines(spark, tables_dir)), 10)
@@ -206,3 +215,23 @@ spans AS (
 SELECT feed, symbol, window_end, sma_short, sma_long FROM spans
 WHERE n_short = 10 AND n_long = 40 AND window_end <= (SELECT max(arrived_at) FROM prices)
 """
+
+FEED_RECONCILIATION_SQL = "WITH" + TICK_PRICES_SQL + "," + VALID_CLOSES_SQL + """,
+spans AS (
+  SELECT feed, string_split(feed, '/') AS f, min(date) AS lo, max(date) AS hi FROM observations
+  WHERE regexp_full_match(feed, '[^/]+/[^/]+') AND split_part(feed, '/', 1) <> split_part(feed, '/', 2) GROUP BY feed
+),
+days AS (
+  SELECT feed, c.symbol, c.date, close AS stored FROM spans JOIN closes c ON c.symbol IN (f[1], f[2]) AND c.date BETWEEN lo AND hi
+),
+compared AS (
+  SELECT feed, symbol, date, o.close AS tick_close, stored, symbol = split_part(feed, '/', 2) AS second
+  FROM (SELECT * FROM observations WHERE feed IN (SELECT feed FROM spans)) o FULL JOIN days USING (feed, symbol, date)
+),
+factors AS (SELECT feed, arg_min(tick_close / stored, date) AS factor FROM compared WHERE second AND tick_close IS NOT NULL AND stored IS NOT NULL GROUP BY feed),
+expected AS (
+  SELECT feed, symbol, date, tick_close, CASE WHEN second THEN stored * factor ELSE stored END AS expected_close
+  FROM compared LEFT JOIN factors USING (feed)
+)
+SELECT *, tick_close / nullif(expected_close, 0) AS ratio FROM expected WHERE tick_close IS NOT NULL OR expected_close IS NOT NULL
+"""

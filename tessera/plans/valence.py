@@ -111,6 +111,11 @@ def lexicon_coverage_by_author(spark: SparkSession, tables_dir: str) -> DataFram
     return V.lexicon_coverage(_author_tokens(spark, tables_dir), _lexicon(spark, tables_dir), ["author"])
 
 
+def lexicon_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words to consider for the lexicon, with their use and the tone around them."""
+    return V.lexicon_candidates(_lines(spark, tables_dir), _lexicon(spark, tables_dir))
+
+
 def top_words_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each author's ten most used lexicon words."""
     scored = V.score_tokens(_author_tokens(spark, tables_dir), _lexicon(spark, tables_dir))

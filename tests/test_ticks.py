@@ -111,6 +111,7 @@ ORACLE_PAIRS = [
     (PT.parse_ticks, PT.PARSE_TICKS_SQL),
     (PT.observations, PT.TICK_OBSERVATIONS_SQL),
     (PT.crossover_signals, PT.TICK_CROSSOVER_SIGNALS_SQL),
+    (PT.feed_reconciliation, PT.FEED_RECONCILIATION_SQL),
     (PT.feed_quality, PT.TICK_FEED_QUALITY_SQL),
     (PT.sliding_means_batch, PT.SLIDING_MEANS_SQL),
     (PT.joined_means_batch, PT.JOINED_MEANS_SQL),
