@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.functions.misc import url_host
@@ -25,7 +26,7 @@ def test_crossovers_do_not_depend_on_the_price_level(spark):
 
 
 def test_millionths_of_any_price():
-    assert [_micros(x) for x in (0.1, 2.0000005, 1e20)] == [100_000, 2_000_001, 10**26]
+    assert _micros(np.array([0.1, 2.0000005, 1e20])).tolist() == [100_000, 2_000_001, 10**26]
 
 
 def test_hosts_of_urls_that_a_strict_parser_rejects(spark):
