@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == seen:
             break
         seen = now
-    return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    found = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    found.stored_at = links.stored_at
+    return found
 
 
 def _state(links: DataFrame) -> tuple:

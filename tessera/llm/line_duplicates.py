@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import by_group, hashed_texts, in_tiles, linked_groups, mixed, stored, whole_groups
+from tessera.llm.common import by_group, drop_stored, hashed_texts, in_tiles, linked_groups, mixed, stored, whole_groups
 from tessera.llm.components import connected_components
 from tessera.session import ship_package
 
@@ -179,11 +179,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = tokens.select("line", "n", F.lag("line").over(order).alias("other"), F.lag("n").over(order).alias("other_n"))
     near = near.filter((F.col("line") != F.col("other")) & (100 * F.col("other_n") >= percent * F.col("n")))
     groups = connected_components(near.select(F.col("line").alias("a"), F.col("other").alias("b")))
-    members = stored(groups.unionByName(groups.select(F.col("component").alias("node"), "component")).distinct(), "line-candidates")
-    members = members.join(members.groupBy("component").agg(F.count("*").alias("n")), "component").withColumnRenamed("node", "line")
+    candidates = stored(groups.unionByName(groups.select(F.col("component").alias("node"), "component")).distinct(), "line-candidates")
+    drop_stored(groups)
+    members = candidates.join(candidates.groupBy("component").agg(F.count("*").alias("n")), "component").withColumnRenamed("node", "line")
     sets = lines.filter(F.size("tokens") > 0).select("line", "tokens").join(members, "line").dropDuplicates(["line"]).withColumnRenamed("line", "id")
     tiles = by_group(in_tiles(sets, "component", "n", GROUP_LINES).select("tile", "id", "tokens"), "tile")
     classes = connected_components(tiles.mapInArrow(_alike(percent), "a long, b long"))
+    drop_stored(candidates)
 
     # Exact copies are summed up first, so a very common line is one row until the last join.
     place = F.struct("id", "number")
