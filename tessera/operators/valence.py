@@ -167,6 +167,28 @@ def top_words(scored: DataFrame, key: str, k: int = 10) -> DataFrame:
     return ranked.select(key, F.col("rank").cast("int").alias("rank"), "word", "n", "valence")
 
 
+def word_shifts(scored: DataFrame, key: str) -> DataFrame:
+    """How much each scored word moves a key's mean valence away from the mean of all tokens:
+    ``key, word, valence, n_<key>, n_all, shift``.
+
+    A word adds the difference between its share of the key's scored tokens and its share of all
+    of them, times the distance of its valence from the mean of all. Every key has a row for
+    every scored word, as one it never uses counts too; the shifts of a key sum to the
+    difference of the means. Differences are taken between whole numbers, so equal shares give 0.
+    """
+    own = f"n_{key}"
+    counts = scored.groupBy(key, "word").agg(F.count(F.lit(1)).alias(own), F.max("valence").alias("valence"))
+    words = counts.groupBy("word").agg(F.max("valence").alias("valence"), F.sum(own).alias("n_all"))
+    totals = words.agg(F.sum("n_all").alias("_n"), F.sum(F.col("n_all") * F.col("valence")).alias("_sum"))
+    keys = counts.groupBy(key).agg(F.sum(own).alias("_own"))
+    # The result is the grid of keys and words, and the totals are one row.
+    grid = keys.crossJoin(words).crossJoin(F.broadcast(totals)).join(counts.drop("valence"), [key, "word"], "left").fillna(0, [own])
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    share = (whole(own) * whole("_n") - whole("n_all") * whole("_own")).cast("double") / F.col("_own") / F.col("_n")
+    distance = (whole("valence") * whole("_n") - whole("_sum")).cast("double") / F.col("_n")
+    return grid.select(key, "word", "valence", own, "n_all", (share * distance).alias("shift"))
+
+
 def distinct_words(tokens: DataFrame, key: str) -> DataFrame:
     """Vocabulary size per key.
 

@@ -238,7 +238,7 @@ def streaming_prompts(spark: SparkSession, tables_dir: str, run_dir: str | None
 # return; tests compare the Spark jobs with it over the same tables registered as views.
 
 
-def _page_text_sql(html: str) -> str:
+def page_text_sql(html: str) -> str:
     """The paragraph-text steps as one DuckDB expression over the column ``html``."""
     cleaned = f"regexp_replace({html}, '(?is)<script\\b.*?</script>|<style\\b.*?</style>|<!--.*?-->', '', 'g')"
     pieces = f"(regexp_split_to_array({cleaned}, '(?i)<p(?:\\s[^>]*)?>'))[2:]"
@@ -253,11 +253,11 @@ def _page_text_sql(html: str) -> str:
 HAS_TEXT_SQL = "regexp_matches({0}, '[^\\pZ\\t-\\r\\x{{1c}}-\\x{{1f}}\\x{{85}}]')"
 
 PAGE_TEXTS_SQL = f"""
-SELECT DISTINCT page_id, url, {_page_text_sql('html')} AS page_text
+SELECT DISTINCT page_id, url, {page_text_sql('html')} AS page_text
 FROM crawl_pages WHERE status = 200
 """
 
-SHARED_PAGES_TEXT_SQL = f"SELECT page_id, url, {_page_text_sql('html')} AS page_text FROM pages"
+SHARED_PAGES_TEXT_SQL = f"SELECT page_id, url, {page_text_sql('html')} AS page_text FROM pages"
 
 HIT_PAGES_SQL = f"""
 SELECT h.hit_id, h.request_id, h.rank, h.page_id, p.page_text
@@ -329,7 +329,7 @@ FROM firsts
 """
 
 
-def _tokens_sql(text: str) -> str:
+def tokens_sql(text: str) -> str:
     """Tokens of a text as one DuckDB expression (same rules as ``functions.text.tokens``)."""
     no_asides = f"regexp_replace(lower({text}), '\\[[^\\]\\n]*\\]', '', 'g')"
     return f"regexp_extract_all({no_asides}, '[^[:punct:]\\p{{Nd}}\\pZ\\t-\\r\\x{{1c}}-\\x{{1f}}\\x{{85}}]+')"
@@ -340,7 +340,7 @@ def _bm25_sql(pages: str, requests: str) -> str:
     yields (request_id, question)."""
     return f"""
 WITH docs AS ({pages}),
-toks AS (SELECT page_id, unnest({_tokens_sql('page_text')}) AS term FROM docs),
+toks AS (SELECT page_id, unnest({tokens_sql('page_text')}) AS term FROM docs),
 tf AS (SELECT term, page_id, count(*) AS tf FROM toks GROUP BY term, page_id),
 lens AS (SELECT page_id, sum(tf) AS len FROM tf GROUP BY page_id),
 stats AS (SELECT count(*)::DOUBLE AS n, sum(len)::DOUBLE / count(*) AS avgdl FROM lens),
@@ -352,7 +352,7 @@ scores AS (
   FROM tf JOIN dfs USING (term) JOIN lens USING (page_id), stats
 ),
 reqs AS ({requests}),
-terms AS (SELECT DISTINCT request_id, unnest(list_distinct({_tokens_sql('question')})) AS term FROM reqs),
+terms AS (SELECT DISTINCT request_id, unnest(list_distinct({tokens_sql('question')})) AS term FROM reqs),
 summed AS (SELECT request_id, page_id, sum(w)::BIGINT AS score FROM terms JOIN scores USING (term) GROUP BY request_id, page_id),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, page_id) AS rank FROM summed)
 SELECT request_id, page_id, rank::INTEGER AS rank, score FROM ranked WHERE rank <= 10
@@ -366,5 +366,5 @@ TOP_PAGES_SQL = _bm25_sql(
 
 BENCHMARK_TOP_PAGES_SQL = _bm25_sql(
     f"SELECT page_id, page_text FROM ({SHARED_PAGES_TEXT_SQL})",
-    f"SELECT item_id AS request_id, array_to_string(({_tokens_sql('text')})[1:8], ' ') AS question FROM benchmark",
+    f"SELECT item_id AS request_id, array_to_string(({tokens_sql('text')})[1:8], ' ') AS question FROM benchmark",
 )

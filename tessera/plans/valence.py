@@ -122,6 +122,12 @@ def top_words_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.top_words(scored, "author", 10)
 
 
+def word_shifts_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What makes each author sound more positive or negative than all authors together, by word."""
+    scored = V.score_tokens(_author_tokens(spark, tables_dir), _lexicon(spark, tables_dir))
+    return V.word_shifts(scored, "author")
+
+
 def distinct_words_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary size per author."""
     return V.distinct_words(_author_tokens(spark, tables_dir), "author")

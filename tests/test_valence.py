@@ -1,3 +1,6 @@
+from collections import Counter
+from fractions import Fraction
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -162,3 +165,23 @@ def test_candidates_for_the_lexicon(spark, odd):
     assert found == {"dog": (3, 2, 2, 2, 1.0), "cat": (1, 1, 0, 0, None)}
     n = PV.lexicon_candidates(spark, odd).agg(F.sum("n")).first()[0]
     assert n + PV.scored_speech_tokens(spark, odd).count() == PV.speech_tokens(spark, odd).count()
+
+
+def test_word_shifts(spark, sf01):
+    """Two invented authors with a word each, then exact fractions over the stored lines."""
+    scored = spark.createDataFrame([("x", "good", 3), ("y", "bad", -1)], "author string, word string, valence int")
+    assert sorted((r.author, r.word, r.shift) for r in V.word_shifts(scored, "author").collect()) == [("x", "bad", 1.0), ("x", "good", 1.0), ("y", "bad", -1.0), ("y", "good", -1.0)]
+    rows = PV.word_shifts_by_author(spark, sf01).collect()
+    words = {r.word: (r.n_all, r.valence) for r in rows}
+    total = sum(n for n, _ in words.values())
+    mean = Fraction(sum(n * v for n, v in words.values()), total)
+    own = Counter()
+    for r in rows:
+        own[r.author] += r.n_author
+    assert len(rows) == len(words) * len(own) and sum(own.values()) == total
+    for r in rows:
+        exact = (Fraction(r.n_author, own[r.author]) - Fraction(r.n_all, total)) * (r.valence - mean)
+        assert r["shift"] == pytest.approx(float(exact), rel=1e-13, abs=0)
+    means = {r.author: r.mean_valence for r in PV.valence_by_author(spark, sf01).collect()}
+    for author, valence in means.items():
+        assert sum(r["shift"] for r in rows if r.author == author) == pytest.approx(valence - float(mean), abs=1e-9)
