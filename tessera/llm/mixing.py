@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,12 +31,37 @@ def cycle(shares: dict[str, int]) -> list[tuple[str, int]]:
     return slots
 
 
+def source_rows(docs: DataFrame, source_col: str = "source") -> dict[str, int]:
+    """The number of rows of each source; a null source counts as the source ``""``."""
+    return {r[0]: r[1] for r in docs.groupBy(F.coalesce(source_col, F.lit("")).alias("s")).count().collect()}
+
+
+def rows_on_target(rows: dict[str, int], shares: dict[str, int]) -> int:
+    """How many rows of a mixture keep to ``shares``: those before the first source runs out."""
+    return min((rows.get(name, 0) * sum(shares.values()) // share for name, share in shares.items()), default=0)
+
+
+def repeat_small_sources(docs: DataFrame, shares: dict[str, int], source_col: str = "source", most: int = 4) -> DataFrame:
+    """``docs`` with small sources repeated, so that a mixture keeps to ``shares`` for longer.
+
+    A source is repeated as often as it needs to last as long as the one that lasts longest, but
+    each row comes at most ``most`` times; ``mix_pass`` numbers its copies from 0. Sources without a share, and the
+    columns of ``docs``, stay as they are. An empty table gives an empty result.
+    """
+    rows = source_rows(docs, source_col)
+    lasts = {name: rows[name] / share for name, share in shares.items() if rows.get(name)}
+    passes = [(name, min(most, math.ceil(max(lasts.values()) / n))) for name, n in lasts.items()]
+    passes = docs.sparkSession.createDataFrame(passes, "__source string, __passes int")  # a row for each share given
+    found = docs.withColumn("__source", F.coalesce(source_col, F.lit(""))).join(F.broadcast(passes), "__source", "left")
+    return found.select(*docs.columns, F.explode(F.sequence(F.lit(0), F.coalesce("__passes", F.lit(1)) - 1)).alias("mix_pass"))
+
+
 def even_shares(docs: DataFrame, source_col: str = "source", total: int = 1000, power: float = 0.5) -> dict[str, int]:
     """Shares for ``docs``: each source's part of ``total`` follows its row count to ``power``.
 
     A power below 1 lifts small sources over their natural part. Every source gets at least 1.
     """
-    counts = {r[0]: r[1] for r in docs.groupBy(F.coalesce(source_col, F.lit("")).alias("s")).count().collect()}
+    counts = source_rows(docs, source_col)
     weight = sum(n**power for n in counts.values())
     return {name: max(1, round(total * n**power / weight)) for name, n in counts.items()}
 

@@ -26,6 +26,7 @@ RECALL = 0.999  # least chance that a pair of similarity 0.75 meets, however lar
 LEVELS = 4  # tokens that a tree may branch by
 TREES = math.ceil(math.log(1 - RECALL) / math.log(1 - 0.75**LEVELS))
 NODE_ROWS = 2048  # most documents that are compared exhaustively at once
+BLOCK_SHINGLES = 1 << 22  # about as many shingles as a block of whole texts may hold
 HASHES = 256  # random orders; 2 bits of each one's smallest token make a document's sketch
 
 _ORDERS = mixed(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
@@ -163,7 +164,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(tiles.mapInArrow(_alike_in_nodes(least), "a long, b long"))
 
     members = stored(groups.unionByName(groups.select(F.col("component").alias("node"), "component")).distinct(), "candidates")
-    members = members.join(members.groupBy("component").agg(F.count("*").alias("n")), "component").withColumnRenamed("node", "id")
+    members = members.withColumnRenamed("node", "id").join(signed.select("id", "n_shingles").dropDuplicates(["id"]), "id")
+    # Long texts count as several, so that a block of them is no larger than one of short texts.
+    rows = F.greatest(F.count("*"), F.ceil(F.sum("n_shingles") * NODE_ROWS / BLOCK_SHINGLES))
+    members = members.drop("n_shingles").join(members.groupBy("component").agg(rows.alias("n")), "component")
     tiles = in_tiles(members, "component", "n", NODE_ROWS).join(texts.dropDuplicates(["id"]), "id").select("tile", "id", "text")
     links = by_group(tiles, "tile").mapInArrow(_verified(width, percent), "a long, b long")
     linked = connected_components(links).select(F.col("node").alias("first"), "component")
@@ -176,6 +180,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the near duplicates of another document; one of each group stays."""
-    gone = near_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(F.col(id_col).alias("__gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["__gone"], "left_anti")
+    """``docs`` without the near duplicates of another document; one of each group stays.
+
+    One row stays of a document that is stored several times, too. Rows with a null id all stay.
+    """
+    gone = near_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(id_col).distinct()
+    again = docs.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col).join(gone, id_col, "left_anti")
+    # Only documents that are stored several times are shuffled to find one row of each.
+    return docs.join(gone.unionByName(again), id_col, "left_anti").unionByName(docs.join(again, id_col, "left_semi").dropDuplicates([id_col]))

@@ -10,12 +10,33 @@ SYMBOLS = "[#*$%&|<>]"
 NOTICE_WORDS = 12
 #: Notices that pages carry around their text, as patterns on a lower-cased line of few words.
 BOILERPLATE = (
+    # any language
+    "^(copyright|©|\\(c\\)) ?(©|\\(c\\))? ?\\d{4}",
+    "^lorem ipsum",
+    # English
     "^(home|menu|login|sign in|subscribe|share this|read more|next page|previous page|back to top)$",
-    "^(all rights reserved|copyright \\d{4})",
+    "^all rights reserved",
     "(accept|uses?|about) cookies",
     "(terms of (use|service)|privacy policy)$",
     "enable javascript",
-    "^lorem ipsum",
+    # German
+    "^(startseite|menü|anmelden|einloggen|abonnieren|weiterlesen|nächste seite|vorherige seite|nach oben)$",
+    "^alle rechte vorbehalten",
+    "verwende[nt] cookies|cookies (akzeptieren|zulassen|ablehnen)",
+    "(nutzungsbedingungen|datenschutzerklärung|impressum)$",
+    "javascript (aktivieren|einschalten)",
+    # French
+    "^(accueil|connexion|se connecter|s'abonner|lire la suite|page suivante|page précédente|haut de page)$",
+    "^tous droits réservés",
+    "(accepter les|utilise des|utilisons des) cookies",
+    "(conditions d'utilisation|politique de confidentialité|mentions légales)$",
+    "activer javascript",
+    # Spanish
+    "^(inicio|menú|iniciar sesión|suscribirse|leer más|página siguiente|página anterior|volver arriba)$",
+    "^todos los derechos reservados",
+    "(aceptar|utiliza|utilizamos|usamos) cookies",
+    "(condiciones de uso|política de privacidad|aviso legal)$",
+    "(activar|habilitar) javascript",
 )
 
 

@@ -21,7 +21,7 @@ def test_near_duplicates_of_odd_documents(spark):
     assert found == {(1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True), (5, 5, True), (6, 6, True), (7, 7, True), (8, 8, True), (None, None, True), (9, 9, True), (10, 9, False)}
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [1, 4, 5, 6, 7, 8, 8, None, 9]))
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [1, 4, 5, 6, 7, 8, None, 9]))
     assert near_duplicates(docs.limit(0)).count() == 0
 
 

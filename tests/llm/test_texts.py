@@ -6,9 +6,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tessera.llm.chat import format_conversations, read_turns
+from tessera.llm.common import stored
 from tessera.llm.language import identify_language, learn_profiles
 from tessera.llm.licenses import evaluate, postfix, scan_licenses
-from tessera.llm.mixing import cycle, in_mixed_order, mix_sources
+from tessera.llm.mixing import cycle, in_mixed_order, mix_sources, repeat_small_sources, rows_on_target, source_rows
 from tessera.llm.packing import WordTokenizer, best_fit, pack_documents
 from tessera.llm.quality_model import STATISTICS, fit_rules, quality_statistics
 from tessera.llm.quality_rules import apply_quality_rules, keep_clean
@@ -51,6 +52,19 @@ def test_mixing_keeps_every_row(spark):
     assert mix_sources(docs.limit(0), {"a": 1}).count() == 0
 
 
+def test_small_sources_are_repeated(spark):
+    """Sources of 100, 20 and 3 rows at equal shares; one more has no share."""
+    rows = [(i, "t", "a" if i < 100 else "b" if i < 120 else None if i < 123 else "z", "x") for i in range(125)]
+    docs, shares = spark.createDataFrame(rows, DOCS), {"a": 1, "b": 1, "": 1}
+    more = repeat_small_sources(docs, shares, most=8)
+    assert source_rows(more) == {"a": 100, "b": 100, "": 24, "z": 2}
+    assert more.select("doc_id", "mix_pass").distinct().count() == 226 and more.columns == [*docs.columns, "mix_pass"]
+    assert (rows_on_target(source_rows(docs), shares), rows_on_target(source_rows(more), shares)) == (9, 72)
+    places = {r.mix_position: r.source for r in mix_sources(more, shares, block_rows=1).collect()}
+    assert all({places[3 * i + k] for k in range(3)} == {"a", "b", None} for i in range(24))
+    assert repeat_small_sources(docs.limit(0), shares).count() == 0
+
+
 def test_licence_expressions():
     assert postfix("MIT OR Apache-2.0 AND GPL-2.0 WITH Classpath") == ["MIT", "Apache-2.0", "GPL-2.0", "Classpath", "with", "and", "or"]
     assert evaluate("(MIT OR GPL-3.0-only) AND CC-BY-NC-4.0") == ({"mit", "gpl", "cc-by-nc"}, 0.1)
@@ -108,7 +122,7 @@ def test_packing_round_trip(spark):
 def test_packed_sequences_follow_the_mixture(spark):
     """Every document lies near the sequence that its place in the mixture asks for, whatever its length."""
     rows = [(i, prose(i, 60 + i * 37 % 300 if i % 5 else 30), "ab"[i % 5 == 0], "x") for i in range(1500)]
-    mixed = corpus_pipeline.mixed(spark, spark.createDataFrame(rows, DOCS), "").localCheckpoint()
+    mixed = stored(corpus_pipeline.mixed(spark, spark.createDataFrame(rows, DOCS), ""), "mixture")
     order = {r.doc_id: r.mix_position for r in mixed.collect()}
     pieces = sorted(corpus_pipeline.packed(spark, mixed, "").drop("ids").collect(), key=lambda r: (order[r.doc_id], r.piece))
     rank = {s: i for i, s in enumerate(sorted({r.sequence_id for r in pieces}))}
@@ -119,7 +133,7 @@ def test_packed_sequences_follow_the_mixture(spark):
 
 def test_quality_rules(spark):
     good, bad = prose(1, 60), " | ".join(prose(2, 30).split())
-    rows = [(1, good), (2, f"{good}\n{bad[:60]}"), (3, bad), (4, None), (5, "too short"), (6, f"{prose(3, 10)} " * 5), (7, f"{good}\nWe use cookies")]
+    rows = [(1, good), (2, f"{good}\n{bad[:60]}"), (3, bad), (4, None), (5, "too short"), (6, f"{prose(3, 10)} " * 5), (7, f"{good}\nWe use cookies\nAlle Rechte vorbehalten.\nLire la suite\n© 2020 X\nPolítica de privacidad")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'mine' AS kept")
     found = {r.doc_id: r for r in apply_quality_rules(docs).collect()}
     assert [found[i].kept for i in range(1, 8)] == [True, True, False, False, False, False, True]
