@@ -283,15 +283,12 @@ def quote_profile(quotes: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_quotes(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split quotes, each quote id once, into ``(clean, quarantined)``; the quarantined
-    rows carry ``reason`` (``missing``, ``nan`` or ``non_positive``)."""
+def checked_quotes(quotes: DataFrame) -> DataFrame:
+    """Each quote id once: ``quote_id, symbol, ts, price, reason, valid``; a quote that is not valid
+    has the ``reason`` ``missing``, ``nan`` or ``non_positive``."""
     once = quotes.dropDuplicates(["quote_id"])
-    clean = once.where(is_valid_price("price"))
-    bad = once.where(~is_valid_price("price")).select(
-        "quote_id", "symbol", "ts", "price", invalid_reason("price").alias("reason")
-    )
-    return clean, bad
+    valid = is_valid_price("price")
+    return once.select("quote_id", "symbol", "ts", "price", F.when(~valid, invalid_reason("price")).alias("reason"), valid.alias("valid"))
 
 
 def close_quantiles(closes: DataFrame, probs=(0.25, 0.5, 0.75), accuracy: int = 1000) -> DataFrame:

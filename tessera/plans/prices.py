@@ -59,13 +59,13 @@ def quotes_for_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quote_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate quotes: clean ones (each quote id once) go to a clean table, invalid ones
-    to a quarantine table with the reason; returns the quarantine table."""
-    clean, bad = PR.quarantine_quotes(_quotes(spark, tables_dir))
+    """Validate quotes, each quote id once; returns those with an unusable price and the reason.
+
+    One pass writes both kinds: clean quotes to the folder ``valid=true``, others to ``valid=false``."""
+    checked = PR.checked_quotes(_quotes(spark, tables_dir))
     out = run_folder(spark, "quote_quarantine")
-    write_table(clean, f"{out}/clean")
-    write_table(bad, f"{out}/quarantine")
-    return read_back(spark, f"{out}/quarantine")
+    checked.write.partitionBy("valid").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).where("NOT valid").drop("valid")
 
 
 def daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
