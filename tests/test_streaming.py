@@ -91,3 +91,11 @@ def test_price_lines_resume_in_the_same_folder(spark, sf01, tmp_path):
     for _ in range(2):
         ok, why = same_rows(spark_rows(PP.line_signals(spark, sf01, run_dir)), spark_rows(expected))
         assert ok, why
+
+
+def test_prompts_are_made_for_a_table_of_several_files(spark, sf01, tmp_path):
+    tables = str(tmp_path / "tables")
+    for name in ("help_requests", "search_hits", "crawl_pages"):
+        spark.read.parquet(os.path.join(sf01, f"{name}.parquet")).repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    ok, why = same_rows(spark_rows(PC.streaming_prompts(spark, tables)), spark_rows(PC.prompts_from_search_hits(spark, sf01)))
+    assert ok, why
