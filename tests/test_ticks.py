@@ -122,3 +122,9 @@ ORACLE_PAIRS = [
 def test_tick_jobs_match_reference_sql_on_odd_tables(spark, odd, job, sql):
     ok, why = same_rows(spark_rows(job(spark, odd)), duckdb_rows(odd, sql)[1])
     assert ok, why
+
+
+def test_ingest_reads_a_table_of_several_files(spark, sf01, tmp_path):
+    PT._lines(spark, sf01).repartition(3).write.parquet(str(tmp_path / "tick_lines.parquet"))
+    ok, why = same_rows(spark_rows(PT.stream_ingest(spark, str(tmp_path))), spark_rows(PT.parse_ticks(spark, sf01)))
+    assert ok, why
