@@ -4,12 +4,15 @@ per-request contexts, routing, prompt datasets and the merge of model answers.
 Scale notes. Pages are de-duplicated by ``page_id`` with one shuffle, and that hash
 partitioning is reused by the join with search hits. Contexts gather at most one row per
 hit of a request (ranks 1 to 10), so the per-request list is bounded. BM25 keeps only the
-postings of query terms and leaves common words out of the join that finds pages, where their
-scores cannot decide (see ``rank_pages``).
+postings of query terms and adds up scores in memory, tile by tile (see ``rank_pages``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,6 +20,7 @@ from pyspark.sql.window import Window
 from tessera.functions import text as T
 from tessera.functions.html import paragraph_text
 from tessera.functions.misc import host_in_site, url_host
+from tessera.session import ship_package
 from tessera.sources.sinks import written
 
 # Returned instead of a model answer when a request has no context or no usable answer.
@@ -51,6 +55,8 @@ BM25_K1 = 1.2
 BM25_K1_PLUS_1 = 2.2
 BM25_B = 0.75
 SCORE_UNITS = 1_000_000
+TILE_TERMS = 1 << 22  # about as many terms of pages as one task holds while it ranks
+COUNT_BITS = 20  # low bits of a sum of scores that count its terms
 
 
 def successful_pages(crawl: DataFrame) -> DataFrame:
@@ -121,45 +127,108 @@ def query_terms(requests: DataFrame, question_col: str = "question") -> DataFram
     return toks
 
 
-def term_bounds(scores: DataFrame, k: int) -> DataFrame:
-    """Per term, its highest score in any page and its ``k``-th highest, if it has one: ``term, most, kth``."""
-    w = Window.partitionBy("term").orderBy(F.col("w").desc())
-    top = scores.select("term", "w").withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    return top.groupBy("term").agg(F.max("w").alias("most"), F.max(F.when(F.col("_r") == k, F.col("w"))).alias("kth"))
-
+def _page_scores(parts: list[pa.RecordBatch]) -> tuple[np.ndarray, dict[int, tuple[np.ndarray | slice, np.ndarray]]]:
+    """The pages' ids in order, and each term's places among them with its scores there.
 
-def rank_pages(terms: DataFrame, index: DataFrame, folder: str, k: int = 10) -> DataFrame:
+    A score carries a one in its low bits, so that a page with a term is told from one without
+    even where the score is 0. Terms of many pages have a score for every page, as adding up
+    whole arrays is faster.
+    """
+    pages = np.concatenate([p.column("id").to_numpy() for p in parts])
+    sizes = np.concatenate([np.diff(p.column("terms").offsets.to_numpy()) for p in parts])
+    terms = np.concatenate([p.column("terms").flatten().to_numpy() for p in parts])
+    scores = np.concatenate([p.column("scores").flatten().to_numpy() for p in parts])
+    order = np.argsort(terms, kind="stable")
+    terms, at, scores = terms[order], np.repeat(np.arange(len(pages)), sizes)[order], (scores[order] << COUNT_BITS) + 1
+    starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
+    found = {}
+    for term, start, end in zip(terms[starts].tolist(), starts, np.append(starts[1:], len(terms))):
+        places, values = at[start:end], scores[start:end]
+        if 4 * len(places) > len(pages) or (np.diff(places) == 0).any():
+            whole = np.zeros(len(pages), np.int64)
+            np.add.at(whole, places, values)
+            places, values = slice(None), whole
+        found[term] = places, values
+    return pages, found
+
+
+def _best_pages(k: int):
+    """The ``k`` best pages of a tile for each of its requests; its pages come first, then requests one by one."""
+
+    def best(pages: np.ndarray, found: dict, asked: pa.RecordBatch) -> pa.RecordBatch:
+        ends, terms = asked.column("terms").offsets.to_numpy(), asked.column("terms").flatten().to_numpy().tolist()
+        ends, hits, sums = ends - ends[0], [], []
+        for start, end in zip(ends[:-1], ends[1:]):
+            total = np.zeros(len(pages), np.int64)
+            for term in terms[start:end]:
+                if term in found:
+                    places, values = found[term]
+                    total[places] += values
+            if len(total) > k:  # ties go to the first pages, which have the smallest ids
+                least = max(int(np.partition(total >> COUNT_BITS, -k)[-k]), 0)
+                above = np.flatnonzero(total >> COUNT_BITS > least)
+                level = np.flatnonzero((total >> COUNT_BITS == least) & (total > 0))[: k - len(above)]
+                at = np.concatenate([above, level])
+            else:
+                at = np.flatnonzero(total)
+            hits.append(at)
+            sums.append(total[at] >> COUNT_BITS)
+        requests = asked.column("id").to_numpy()
+        columns = [np.repeat(requests, [len(h) for h in hits]), pages[np.concatenate(hits)], np.concatenate(sums)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["request_id", "page_id", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, parts, scored = None, [], None
+        for batch in batches:
+            tiles, asks = batch.column("tile").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((tiles[1:] != tiles[:-1]) | (asks[1:] != asks[:-1])) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(tiles)]):
+                if start == end:
+                    continue
+                if tiles[start] != tile:
+                    tile, parts, scored = tiles[start], [], None
+                if not asks[start]:
+                    parts.append(batch.slice(start, end - start))
+                    continue
+                if parts:
+                    scored, parts = _page_scores(parts), []
+                if scored:
+                    yield best(*scored, batch.slice(start, end - start))
+
+    return run
+
+
+def rank_pages(terms: DataFrame, index: DataFrame, folder: str, k: int = 10, tile_terms: int = TILE_TERMS) -> DataFrame:
     """BM25 top-``k`` pages per request from a term index: ``request_id, page_id, rank, score``.
 
-    Ties go to the smaller page id. Pages that cannot be among the best are never scored in full:
-    ``k`` pages reach the ``k``-th highest score of a request's best term, so its weakest terms,
-    as long as their highest scores together stay below that, lead to no page on their own. Pages
-    of the other terms are summed up first, and only those that could still reach the ``k``-th
-    best of these sums are looked up under the weak terms. Common words thus drop out of the
-    large join, and the result is that of scoring every page. The bounds of the terms and the
-    first sums are written to ``folder``, as each is read twice.
+    Ties go to the smaller page id. Every page is scored for every request it shares a term with,
+    but these sums, which grow with both tables, are never rows: pages are dealt into tiles of
+    about ``tile_terms`` terms, each tile adds up its pages' scores for one request after the
+    other in memory, and only its ``k`` best leave it. Where there are fewer tiles than cores,
+    several share the same pages and halve the requests. The pages' scores under the terms that
+    requests ask for are written to ``folder``. Terms are told apart by 64-bit hashes.
     """
-    scores = bm25_term_scores(index)
-    request = Window.partitionBy("request_id")
-    weakest = request.orderBy("most", "term").rowsBetween(Window.unboundedPreceding, 0)
-    bound = terms.join(written(term_bounds(scores, k), f"{folder}/term_bounds"), "term")
-    bound = bound.withColumn("_floor", F.coalesce(F.max("kth").over(request), F.lit(0))).withColumn("_weak", F.sum("most").over(weakest) < F.col("_floor"))
-    bound = bound.withColumn("_rest", F.sum(F.when(F.col("_weak"), F.col("most")).otherwise(0)).over(request))
-
-    strong = bound.where(~F.col("_weak")).select("request_id", "term", "_rest")
-    found = strong.join(scores, "term").groupBy("request_id", "page_id").agg(F.sum("w").alias("score"), F.first("_rest").alias("_rest"))
-    found = written(found, f"{folder}/first_sums")
-    best = request.orderBy(F.col("score").desc(), F.col("page_id"))
-    top = found.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
-    kth = top.groupBy("request_id").agg(F.max(F.when(F.col("_r") == k, F.col("score"))).alias("_kth"))
-    hopeful = found.join(kth, "request_id").where(F.col("score") + F.col("_rest") >= F.coalesce("_kth", F.lit(0))).select("request_id", "page_id", "score")
-
-    wanted = hopeful.join(bound.where("_weak").select("request_id", "term"), "request_id")
-    weak = wanted.hint("shuffle_hash").join(scores, ["term", "page_id"])  # the few pairs are looked up, not the whole index
-    whole = hopeful.unionByName(weak.select("request_id", "page_id", F.col("w").alias("score")))
-    hits = whole.groupBy("request_id", "page_id").agg(F.sum("score").alias("score"))
+    spark = index.sparkSession
+    ship_package(spark)
+    asked = terms.select("term").distinct()
+    wanted = bm25_term_scores(index).join(asked, "term", "left_semi").select("page_id", F.struct(F.xxhash64("term").alias("t"), "w").alias("s"))
+    pages = wanted.groupBy(F.col("page_id").alias("id")).agg(F.collect_list("s").alias("s"))
+    pages = written(pages.select("id", F.col("s.t").alias("terms"), F.col("s.w").alias("scores")), f"{folder}/page_scores")
+    shards = -(-(pages.agg(F.sum(F.size("terms"))).first()[0] or 1) // tile_terms)
+    blocks = -(-spark.sparkContext.defaultParallelism // shards)
+
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    requests = terms.where("request_id IS NOT NULL").groupBy(F.col("request_id").alias("id")).agg(F.collect_list(F.xxhash64("term")).alias("terms"))
+    tiles = pages.where("id IS NOT NULL").withColumns({"shard": dealt(shards), "block": every(blocks), "asks": F.lit(False)}).unionByName(
+        requests.withColumns({"scores": F.lit(None).cast("array<long>"), "shard": every(shards), "block": dealt(blocks), "asks": F.lit(True)})
+    )
+    tiles = tiles.select((F.col("shard") * blocks + F.col("block")).alias("tile"), "asks", F.col("id").cast("long").alias("id"), "terms", "scores")
+    tiles = tiles.repartitionById(shards * blocks, F.col("tile")).sortWithinPartitions("tile", "asks", "id")
+    hits = tiles.mapInArrow(_best_pages(k), "request_id long, page_id long, score long")
+    best = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("page_id"))
     ranked = hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("request_id", "page_id", F.col("rank").cast("int").alias("rank"), F.col("score").cast("long"))
+    return ranked.select("request_id", "page_id", F.col("rank").cast("int").alias("rank"), "score")
 
 
 def hit_pages(hits: DataFrame, texts: DataFrame) -> DataFrame:
