@@ -86,6 +86,9 @@ def test_pruned_ranking_equals_scoring_every_page(spark, tmp_path):
         best = sorted((-r.score, r.page_id) for r in every if r.request_id == request)[:5]
         expected += [(request, page, rank, -score) for rank, (score, page) in enumerate(best, 1)]
     assert sorted(map(tuple, C.rank_pages(terms, index, str(tmp_path), 5).collect())) == sorted(expected)
+    assert sorted(map(tuple, C.rank_pages(terms, index, str(tmp_path), 5, tile_terms=300).collect())) == sorted(expected)
+    # What a ranking writes grows with the pages, not with the pairs of a page and a request.
+    assert sum(spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()) <= 400
 
 
 def test_contexts_routing_and_responses(spark):
