@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import by_group, stored, whole_groups
+from tessera.llm.common import by_group, drop_stored, stored, whole_groups
 from tessera.llm.components import connected_components
 from tessera.session import ship_package
 
-TILE_ROWS = 2048  # vectors on each side of a tile
+TILE_ROWS = 1 << 14  # vectors on each side of a tile; larger tiles send each vector to fewer places
+PAIRS = 1 << 20  # pairs that are compared at once
 STEP = 16  # axes that are added up before hopeless pairs are dropped
 
 
@@ -53,17 +54,17 @@ def _turned(axes: np.ndarray, side: float):
     return run
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows of ``a`` and ``b`` whose dot product is at least ``least``.
+def close_pairs(a: np.ndarray, b: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows of ``a`` and ``b`` whose dot product is at least ``least``, some rows of ``a`` at a time.
 
     Leading axes are added up first. What the later ones can add is at most the product of the
     two vectors' remaining lengths; pairs that it cannot lift to ``least`` go no further.
     """
     rest = [np.sqrt(np.cumsum((m**2)[:, ::-1], axis=1)[:, ::-1]) for m in (a, b)]
     left = lambda side, rows, at: rest[side][rows, at] if at < a.shape[1] else np.zeros(len(rows))
-    found = []
-    for top in range(0, len(a), 512):
-        part = a[top : top + 512]
+    step = max(1, PAIRS // max(len(b), 1))
+    for top in range(0, len(a), step):
+        part = a[top : top + step]
         sums = part[:, :STEP] @ b[:, :STEP].T
         bound = np.outer(left(0, np.arange(top, top + len(part)), STEP), left(1, np.arange(len(b)), STEP))
         i, j = np.nonzero(sums + bound >= least - 1e-9)
@@ -73,8 +74,20 @@ def close_pairs(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray,
             keep = s + left(0, i + top, at + STEP) * left(1, j, at + STEP) >= least - (1e-9 if at + STEP < a.shape[1] else 0)
             i, j, s = i[keep], j[keep], s[keep]
         keep = s >= least
-        found.append((i[keep] + top, j[keep]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.array([], int), np.array([], int))
+        yield i[keep] + top, j[keep]
+
+
+def join_groups(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``label``, the first item of each item's group, after linking the items ``i`` to ``j``."""
+    while True:
+        one, two = label[i], label[j]
+        apart = one != two
+        if not apart.any():
+            return label
+        i, j, one, two = i[apart], j[apart], one[apart], two[apart]
+        np.minimum.at(label, np.maximum(one, two), np.minimum(one, two))
+        while (label != (first := label[label])).any():
+            label = first
 
 
 def _compared(least: float):
@@ -90,21 +103,16 @@ def _compared(least: float):
                     continue
                 data = lambda rows_at: np.frombuffer(b"".join(rows["data"].take(rows_at).to_pylist())).reshape(len(rows_at), -1)
                 one = data(a)
-                i, j = close_pairs(one, data(b) if len(b) else one, least)
-                i, j = a[i], (b if len(b) else a)[j]
-                if not len(b):
-                    i, j = i[i < j], j[i < j]
-                if not len(i):
-                    continue
-                links = np.bincount(i - start, copies[j], end - start) + np.bincount(j - start, copies[i], end - start)
-                label, before = np.arange(end - start), None
-                while before is None or (label != before).any():
-                    before = label.copy()
-                    low = np.minimum(label[i - start], label[j - start])
-                    np.minimum.at(label, i - start, low)
-                    np.minimum.at(label, j - start, low)
+                links, label = np.zeros(end - start, np.int64), np.arange(end - start)
+                for i, j in close_pairs(one, data(b) if len(b) else one, least):
+                    i, j = a[i], (b if len(b) else a)[j]
+                    if not len(b):
+                        i, j = i[i < j], j[i < j]
+                    np.add.at(links, i - start, copies[j])
+                    np.add.at(links, j - start, copies[i])
+                    label = join_groups(label, i - start, j - start)
                 hit = links > 0
-                yield pa.RecordBatch.from_arrays([pa.array(ids[start:end][hit]), pa.array(links[hit].astype(np.int64)), pa.array(ids[start:end][label[hit]])], ["a", "links", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[start:end][hit]), pa.array(links[hit]), pa.array(ids[start:end][label[hit]])], ["a", "links", "b"])
 
     return run
 
@@ -159,6 +167,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     cells = {(r[0], r[1]): r[2] for r in turned.groupBy("x", "y").count().collect()}
     links = by_group(_in_tiles(turned, cells), "tile").mapInArrow(_compared(least), "a long, links long, b long")
     links = stored(links, "vector-links")
+    drop_stored(turned)
 
     component = connected_components(links.select("a", "b"))
     counted = distinct.join(links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links")), "id", "left")

@@ -5,7 +5,7 @@ from tessera.llm.common import hashed_texts, word_hashes
 from tessera.llm.components import connected_components
 from tessera.llm.line_duplicates import drop_repeated_lines, repeated_lines
 from tessera.llm.near_duplicates import HASHES, LEVELS, TREES, drop_near_duplicates, near_duplicates
-from tessera.llm.vectors import near_duplicate_vectors
+from tessera.llm.vectors import _in_tiles, join_groups, near_duplicate_vectors
 from tests.llm.rows import DOCS, odd_documents, prose
 
 
@@ -81,3 +81,14 @@ def test_vectors_against_all_pairs(spark):
         reach = (reach.astype(int) @ reach) > 0
     assert [found[i].component_id for i in range(300)] == reach.argmax(1).tolist()
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in (900, 901, 902, 903, 904, None))
+
+
+def test_vectors_of_one_cell_share_a_tile(spark):
+    turned = spark.range(5000).selectExpr("id", "1L AS copies", "0 AS x", "0 AS y", "X'00' AS data")
+    assert _in_tiles(turned, {(0, 0): 5000}).count() == 5000
+
+
+def test_groups_are_joined_through_later_links():
+    label = join_groups(np.arange(7), np.array([5, 3]), np.array([4, 6]))
+    assert label.tolist() == [0, 1, 2, 3, 4, 4, 3]
+    assert join_groups(label, np.array([6, 1]), np.array([5, 2])).tolist() == [0, 1, 1, 3, 3, 3, 3]
