@@ -135,16 +135,19 @@ def lexicon_candidates(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     ``word, n, n_lines, n_scored, valence_sum, tone``.
 
     ``n_scored`` and ``valence_sum`` cover the scored tokens of a word's lines, each line once.
-    Lines are dealt out once, so that words are counted and scores summed up where a line lies.
+    Lines are scored first and then meet their sums again as whole texts, so that words are only
+    ever gathered by word: no task holds the words of many lines at once.
     """
-    words = lines.select("line_id", "value").repartition("line_id").select("line_id", F.explode(T.tokens("value")).alias("word"))
-    counted = score_tokens(words.groupBy("line_id", "word").agg(F.count(F.lit(1)).alias("n")), lexicon, how="left")
-    line = Window.partitionBy("line_id")
-    scored = F.sum(F.when(F.col("valence").isNotNull(), F.col("n")).otherwise(0)).over(line)
-    toned = counted.select("word", "n", "valence", scored.alias("n_scored"), F.coalesce(F.sum(F.col("n") * F.col("valence")).over(line), F.lit(0)).alias("valence_sum"))
-    found = toned.where("valence IS NULL").groupBy("word").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_lines"), F.sum("n_scored").alias("n_scored"), F.sum("valence_sum").alias("valence_sum")
+    scored = score_tokens(lines.select("line_id", F.explode(T.tokens("value")).alias("word")), lexicon)
+    sums = scored.groupBy("line_id").agg(F.count(F.lit(1)).alias("n_scored"), F.sum("valence").alias("valence_sum"))
+    entry = lambda n, n_lines: lambda w: F.struct(w.alias("word"), F.lit(n).alias("n"), F.lit(n_lines).alias("n_lines"))
+    toned = lines.select("line_id", "value").join(sums, "line_id", "left").select("n_scored", "valence_sum", T.tokens("value").alias("_t"))
+    uses = toned.select(
+        "n_scored", "valence_sum", F.explode(F.concat(F.transform("_t", entry(1, 0)), F.transform(F.array_distinct("_t"), entry(0, 1)))).alias("_e")
     )
+    per_line = lambda c: F.coalesce(F.sum(F.col("_e.n_lines") * F.col(c)), F.lit(0)).alias(c)
+    found = uses.groupBy("_e.word").agg(F.sum("_e.n").alias("n"), F.sum("_e.n_lines").alias("n_lines"), per_line("n_scored"), per_line("valence_sum"))
+    found = found.join(lexicon.select("word"), "word", "left_anti")
     return found.withColumn("tone", F.when(F.col("n_scored") > 0, F.col("valence_sum") / F.col("n_scored")))
 
 

@@ -161,7 +161,9 @@ def test_sums_over_years_equal_those_by_author(spark, odd):
 def test_candidates_for_the_lexicon(spark, odd):
     lines = spark.createDataFrame([(1, "Good dog, dog"), (2, "bad dog"), (3, "cat"), (4, None)], "line_id long, value string")
     lexicon = spark.createDataFrame([("good", 3), ("bad", -1)], "word string, valence int")
-    found = {r[0]: tuple(r[1:]) for r in V.lexicon_candidates(lines, lexicon).collect()}
+    candidates = V.lexicon_candidates(lines, lexicon)
+    assert "Window" not in candidates._jdf.queryExecution().toString()  # it would hold the words of many lines in one task
+    found = {r[0]: tuple(r[1:]) for r in candidates.collect()}
     assert found == {"dog": (3, 2, 2, 2, 1.0), "cat": (1, 1, 0, 0, None)}
     n = PV.lexicon_candidates(spark, odd).agg(F.sum("n")).first()[0]
     assert n + PV.scored_speech_tokens(spark, odd).count() == PV.speech_tokens(spark, odd).count()
