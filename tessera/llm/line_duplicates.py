@@ -14,6 +14,7 @@ from tessera.llm.components import connected_components
 from tessera.session import ship_package
 
 COUNTERS = 1 << 18  # shingles are counted by hash in this many counters, whatever the corpus
+MARKS = 1 << 24  # lines to compare are marked by hash among this many, whatever the corpus
 GROUP_LINES = 2048  # most lines that are compared exhaustively at once
 
 Slice = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -76,15 +77,20 @@ def commonness_levels(counts: np.ndarray) -> np.ndarray:
     return np.clip(scale - scale.min(), 0, 255).astype(np.uint8)
 
 
-def _token_lists(commonness: np.ndarray, width: int, percent: int):
-    """Each line's distinct shingles, rarest first; lines equal in them share the name ``line``.
+def _slot(names: np.ndarray) -> np.ndarray:
+    return (names.view(np.uint64) % np.uint64(MARKS)).astype(np.int64)
+
+
+def _token_lists(commonness: np.ndarray, width: int, percent: int, marks: np.ndarray | None = None):
+    """Each line's rarest distinct shingles; lines equal in all of them share the name ``line``.
+    With ``marks``, all shingles of the lines whose names are marked, rarest first.
 
     All lines order their tokens alike, by how full their counters are, which is what makes the
     prefix filter exact. A passage that many lines quote fills its counters, so its tokens come
     last and don't make candidates of lines that share nothing else. ``rarest``
     names the tokens of that prefix by 64 bits, since they are looked up in the whole corpus;
-    32 bits do for comparing two lines. Lines of under ``width`` words can only match by name,
-    so they have no lists.
+    32 bits do for comparing two lines, in ``tokens``. Lines of under ``width`` words can only
+    match by name, so they have no lists.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,12 +108,16 @@ def _token_lists(commonness: np.ndarray, width: int, percent: int):
             new = np.zeros(len(ids), bool)
             new[np.unique(names, return_index=True)[1]] = True
             new &= counts >= width
+            if marks is not None:
+                new &= marks[_slot(names)]
+                lists = _lists((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)[np.repeat(new, sizes)], sizes[new])
+                yield pa.RecordBatch.from_arrays([pa.array(names[new]), lists], ["line", "tokens"])
+                continue
             differing = sizes - -(-sizes * percent // 100) + 1
             early = np.arange(len(keys)) - np.repeat(starts, sizes) < np.repeat(differing * new, sizes)
-            lists = _lists((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)[np.repeat(new, sizes)], sizes * new)
             rarest = _lists(tokens[early].view(np.int64), differing * new)
-            columns = [pa.array(ids, pa.int64()), pa.array(numbers), pa.array(names), pa.array(sizes.astype(np.int32)), lists, rarest]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "number", "line", "n", "tokens", "rarest"])
+            columns = [pa.array(ids, pa.int64()), pa.array(numbers), pa.array(names), rarest]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "number", "line", "rarest"])
 
     return run
 
@@ -147,6 +157,28 @@ def _alike(percent: int):
     return run
 
 
+def _sharing_lines(tokens: DataFrame) -> DataFrame:
+    """``group, n, line``: the different lines that share a token, and how many they are.
+
+    Similar lines share most of their tokens, so tokens that the same lines share make one group,
+    named by these lines.
+    """
+    again = F.lag("line").over(Window.partitionBy("token").orderBy("line")).eqNullSafe(F.col("line"))
+    once, same = tokens.withColumn("again", again).filter("NOT again"), Window.partitionBy("token")
+    shared = once.select(F.bit_xor("line").over(same).alias("group"), F.count("*").over(same).alias("n"), "line")
+    return shared.filter("n > 1").distinct()
+
+
+def _marks(lines: DataFrame) -> np.ndarray:
+    """Whether any of the ``lines`` has each slot, summed up as 64 slots to a number."""
+    slot = F.expr(f"CAST(pmod(line, {MARKS}) AS INT)")
+    words = lines.select(slot.alias("slot")).groupBy(F.expr("slot DIV 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits"))
+    found = words.toPandas()  # MARKS / 64 rows at most
+    bits = np.zeros(MARKS // 64, np.int64)
+    bits[found["word"]] = found["bits"]
+    return np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little").view(bool)
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """``id_col, n_lines, repeated`` for each document: the numbers (from 0) of its lines that
     match a line before them, in order of document and line.
@@ -157,7 +189,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the same. Blank lines are never repeated.
 
     Two sets can only match if they share one of the few rarest tokens that the threshold lets
-    them differ in, and if their sizes are close; lines that pass both filters are compared in
+    them differ in, and if their sizes are close; lines that share such a token are compared in
     full. Tokens are 32-bit hashes there; equal lines are found by 64-bit ones.
 
     Null and empty texts have no repeated lines, nor have documents with a null id. Repeated
@@ -172,20 +204,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     filled = np.zeros(COUNTERS, np.int64)
     filled[found["counter"]] = found["n"]
     commonness = commonness_levels(filled)
-    lines = stored(known.mapInArrow(_token_lists(commonness, width, percent), "id long, number int, line long, n int, tokens array<int>, rarest array<long>"), "line-tokens")
-
-    tokens = lines.select("line", "n", F.explode("rarest").alias("token"))
-    order = Window.partitionBy("token").orderBy("n", "line")
-    near = tokens.select("line", "n", F.lag("line").over(order).alias("other"), F.lag("n").over(order).alias("other_n"))
-    near = near.filter((F.col("line") != F.col("other")) & (100 * F.col("other_n") >= percent * F.col("n")))
-    groups = connected_components(near.select(F.col("line").alias("a"), F.col("other").alias("b")))
-    candidates = stored(groups.unionByName(groups.select(F.col("component").alias("node"), "component")).distinct(), "line-candidates")
-    drop_stored(groups)
-    members = candidates.join(candidates.groupBy("component").agg(F.count("*").alias("n")), "component").withColumnRenamed("node", "line")
-    sets = lines.filter(F.size("tokens") > 0).select("line", "tokens").join(members, "line").dropDuplicates(["line"]).withColumnRenamed("line", "id")
-    tiles = by_group(in_tiles(sets, "component", "n", GROUP_LINES).select("tile", "id", "tokens"), "tile")
+    lines = stored(known.mapInArrow(_token_lists(commonness, width, percent), "id long, number int, line long, rarest array<long>"), "line-tokens")
+
+    groups = stored(_sharing_lines(lines.select("line", F.explode("rarest").alias("token"))), "line-groups")
+    sets = known.mapInArrow(_token_lists(commonness, width, percent, _marks(groups)), "line long, tokens array<int>").dropDuplicates(["line"])
+    members = groups.join(sets, "line").withColumnRenamed("line", "id")
+    tiles = by_group(in_tiles(members, "group", "n", GROUP_LINES).select("tile", "id", "tokens"), "tile")
     classes = connected_components(tiles.mapInArrow(_alike(percent), "a long, b long"))
-    drop_stored(candidates)
+    drop_stored(groups)
 
     # Exact copies are summed up first, so a very common line is one row until the last join.
     place = F.struct("id", "number")

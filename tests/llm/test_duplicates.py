@@ -1,7 +1,8 @@
 import numpy as np
 import pyarrow as pa
 
-from tessera.llm.common import hashed_texts, word_hashes
+from tessera.llm import line_duplicates
+from tessera.llm.common import hashed_texts, in_tiles, word_hashes
 from tessera.llm.components import connected_components
 from tessera.llm.line_duplicates import drop_repeated_lines, repeated_lines
 from tessera.llm.near_duplicates import HASHES, LEVELS, TREES, drop_near_duplicates, near_duplicates
@@ -66,6 +67,20 @@ def test_repeated_lines_of_few_words(spark):
     assert found == {1: [], 2: [0, 2, 3], 3: [1]}
 
 
+def test_only_lines_that_share_a_token_are_compared(spark, monkeypatch):
+    """Each line overlaps the next ones by less than the threshold; the chain of them all is no group."""
+    words, sizes = prose(4, 600).split(), []
+
+    def seen(rows, group, size, limit):
+        sizes.append(rows.agg({size: "max"}).first()[0])
+        return in_tiles(rows, group, size, limit)
+
+    monkeypatch.setattr(line_duplicates, "in_tiles", seen)
+    rows = [(i, " ".join(words[3 * i : 3 * i + 18])) for i in range(190)]
+    assert not any(r.repeated for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert 2 <= sizes[0] <= 5
+
+
 def test_vectors_against_all_pairs(spark):
     pick = np.random.default_rng(3)
     base = pick.normal(size=(300, 24))
