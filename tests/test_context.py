@@ -91,6 +91,20 @@ def test_pruned_ranking_equals_scoring_every_page(spark, tmp_path):
     assert sum(spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()) <= 400
 
 
+def test_ranking_reads_each_page_text_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    pages = spark.createDataFrame([(i, "u", f"red page {'blue ' * i}" if i else None) for i in range(5)], "page_id long, url string, page_text string")
+    texts = pages.withColumn("page_text", F.udf(counted, "string")("page_text"))
+    requests = spark.createDataFrame([(1, "blue")], "request_id long, question string")
+    assert [r.page_id for r in PC._ranked(texts, requests, str(tmp_path)).orderBy("rank").collect()] == [4, 3, 2, 1]
+    assert read.value == 5
+
+
 def test_contexts_routing_and_responses(spark):
     requests = spark.createDataFrame([(i, None, None) for i in (1, 2, 3, 4)], "request_id long, notes string, question string")
     hits = spark.createDataFrame(
