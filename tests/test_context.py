@@ -105,6 +105,12 @@ def test_ranking_reads_each_page_text_once(spark, tmp_path):
     assert read.value == 5
 
 
+def test_prompts_keep_no_tables_of_the_ranking(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(PC, "run_folder", lambda *_: str(tmp_path))
+    assert PC.prompts_from_ranking(spark, odd).count() > 0
+    assert {folder.name for folder in tmp_path.iterdir()} == {"page_texts", "hits", "contexts", "prompts"}
+
+
 def test_contexts_routing_and_responses(spark):
     requests = spark.createDataFrame([(i, None, None) for i in (1, 2, 3, 4)], "request_id long, notes string, question string")
     hits = spark.createDataFrame(
