@@ -96,13 +96,17 @@ def _word_values(part: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np
         last = max(first + 1, int(np.searchsorted(starts, starts[first] + SLICE_BYTES, "right")) - 1)
         last = len(starts) if len(part) - starts[first] <= SLICE_BYTES else last
         data = part[starts[first] : starts[last] if last < len(starts) else len(part)]
-        places = starts[first:last] - starts[first]
-        sums = np.add.reduceat(values[data] * _powers(len(data), int(_MIX)), places)
-        found[first:last] = mixed(sums * _powers(len(data), pow(int(_MIX), -1, 1 << 64))[places])
+        found[first:last] = run_hashes(values[data], starts[first:last] - starts[first])
         first = last
     return found
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hash of each run of ``values`` that begins at one of ``starts``: a polynomial over the run."""
+    sums = np.add.reduceat(values * _powers(len(values), int(_MIX)), starts)
+    return mixed(sums * _powers(len(values), pow(int(_MIX), -1, 1 << 64))[starts])
+
+
 @lru_cache(maxsize=4)
 def _power_table(bits: int, base: int) -> np.ndarray:
     table = np.full(1 << bits, base, np.uint64)

@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import by_group, drop_stored, hashed_texts, in_tiles, linked_groups, mixed, stored, whole_groups
+from tessera.llm.common import by_group, drop_stored, hashed_texts, in_tiles, mixed, run_hashes, stored, whole_groups
 from tessera.llm.components import connected_components
+from tessera.llm.vectors import join_groups
 from tessera.session import ship_package
 
 COUNTERS = 1 << 18  # shingles are counted by hash in this many counters, whatever the corpus
@@ -81,9 +82,14 @@ def _slot(names: np.ndarray) -> np.ndarray:
     return (names.view(np.uint64) % np.uint64(MARKS)).astype(np.int64)
 
 
+def _differing(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many tokens of each set to look up, so that any two matching sets have one of these in common."""
+    return sizes - -(-sizes * percent // 100) + 1
+
+
 def _token_lists(commonness: np.ndarray, width: int, percent: int, marks: np.ndarray | None = None):
-    """Each line's rarest distinct shingles; lines equal in all of them share the name ``line``.
-    With ``marks``, all shingles of the lines whose names are marked, rarest first.
+    """Each line's rarest distinct shingles; lines of the same words share the name ``line``.
+    With ``marks``, all shingles of the lines whose names are marked.
 
     All lines order their tokens alike, by how full their counters are, which is what makes the
     prefix filter exact. A passage that many lines quote fills its counters, so its tokens come
@@ -97,26 +103,27 @@ def _token_lists(commonness: np.ndarray, width: int, percent: int, marks: np.nda
         for ids, numbers, counts, words in _lines(batches):
             if not len(ids):
                 continue
-            tokens, owner = _line_shingles(counts, words, width)
-            keys = owner << np.uint64(40) | commonness[_counter(tokens)].astype(np.uint64) << np.uint64(32) | tokens >> np.uint64(32)
-            order = np.argsort(keys)
-            order = order[np.concatenate([[True], np.diff(keys[order]) != 0])]
-            keys, tokens = keys[order], tokens[order]
-            starts = np.searchsorted(keys >> np.uint64(40), np.arange(len(ids), dtype=np.uint64))
-            sizes = np.diff(np.append(starts, len(keys)))
-            names = np.add.reduceat(mixed(mixed(tokens) + np.uint64(1)), starts).view(np.int64)
+            names = run_hashes(words, np.cumsum(counts) - counts).view(np.int64)
             new = np.zeros(len(ids), bool)
             new[np.unique(names, return_index=True)[1]] = True
             new &= counts >= width
             if marks is not None:
                 new &= marks[_slot(names)]
-                lists = _lists((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)[np.repeat(new, sizes)], sizes[new])
+            tokens, owner = _line_shingles(counts[new], words[np.repeat(new, counts)], width)
+            if marks is not None:
+                keys = np.sort(owner << np.uint64(32) | tokens >> np.uint64(32))
+                keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+                lists = _lists((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), np.bincount(keys >> np.uint64(32), minlength=new.sum()))
                 yield pa.RecordBatch.from_arrays([pa.array(names[new]), lists], ["line", "tokens"])
                 continue
-            differing = sizes - -(-sizes * percent // 100) + 1
-            early = np.arange(len(keys)) - np.repeat(starts, sizes) < np.repeat(differing * new, sizes)
-            rarest = _lists(tokens[early].view(np.int64), differing * new)
-            columns = [pa.array(ids, pa.int64()), pa.array(numbers), pa.array(names), rarest]
+            keys = owner << np.uint64(40) | commonness[_counter(tokens)].astype(np.uint64) << np.uint64(32) | tokens >> np.uint64(32)
+            order = np.argsort(keys)
+            order = order[np.diff(keys[order], prepend=~keys[order[:1]]) != 0]
+            owner, sizes = owner[order].astype(np.int64), np.zeros(len(ids), np.int64)
+            sizes[new] = np.bincount(owner, minlength=new.sum())
+            differing = _differing(sizes, percent) * new
+            early = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[new][owner] < differing[new][owner]
+            columns = [pa.array(ids, pa.int64()), pa.array(numbers), pa.array(names), _lists(tokens[order[early]].view(np.int64), differing)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "number", "line", "rarest"])
 
     return run
@@ -126,47 +133,127 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
 
 
+def _runs(sorted_values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], sorted_values[1:] != sorted_values[:-1]])[: len(sorted_values)])
+
+
+def _picked(flat: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The parts of ``flat`` that belong to ``rows``, one after the other."""
+    ends, wanted = np.cumsum(sizes), sizes[rows]
+    return flat[np.repeat(ends[rows] - np.cumsum(wanted), wanted) + np.arange(wanted.sum())]
+
+
+def _candidates(group: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, percent: int) -> np.ndarray:
+    """For each line, the first of those in its group that it may match, directly or through others.
+
+    This is the prefix filter again, with tokens ordered by how many lines of the group have them.
+    Lines that came together by one passage and share nothing else part here without being compared.
+    """
+    _, places, lines = np.unique(np.repeat(group, sizes) << 32 | tokens, return_inverse=True, return_counts=True)
+    rank = np.empty(len(lines), np.int64)
+    rank[np.argsort(lines, kind="stable")] = np.arange(len(lines))
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    ranks = np.sort(row << 32 | rank[places]) & 0xFFFFFFFF
+    early = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(_differing(sizes, percent), sizes)
+    shared = np.sort(ranks[early] << 32 | row[early])
+    same = shared[1:] >> 32 == shared[:-1] >> 32
+    return join_groups(np.arange(len(sizes)), shared[:-1][same] & 0xFFFFFFFF, shared[1:][same] & 0xFFFFFFFF)
+
+
+def matching_lines(group: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, percent: int) -> np.ndarray:
+    """For each line, the first line of its group that it matches, directly or through others.
+
+    ``tokens`` holds the lines' sets of 32-bit tokens one after the other, ``sizes`` their sizes.
+    All groups go on at once: in each round one line of every group is compared with those that
+    nothing has reached yet.
+    """
+    label = np.arange(len(sizes))
+    group = _candidates(group, sizes, tokens, percent)
+    left = np.argsort(group, kind="stable")
+    left = left[np.bincount(group, minlength=len(group))[group[left]] > 1]
+    if not len(left):
+        return label
+    places, own = np.zeros(len(tokens), np.int64), np.repeat(np.isin(label, left), sizes)
+    places[own] = np.unique((np.repeat(group, sizes) << 32 | tokens)[own], return_inverse=True)[1]
+    mark, reached = np.zeros(places.max() + 1, bool), np.zeros(len(sizes), bool)
+    while len(left):
+        # Lines that were reached go first, so that a class is whole before the next one begins.
+        starts, at = _runs(group[left]), np.arange(len(left))
+        pick = np.minimum.reduceat(np.where(reached[left], at, at + len(left)), starts) % len(left)
+        pivot = np.repeat(left[pick], np.diff(np.append(starts, len(left))))
+        open_ = ~reached[left]
+        open_[pick] = False
+        near = open_ & (100 * np.minimum(sizes[left], sizes[pivot]) >= percent * np.maximum(sizes[left], sizes[pivot]))
+        others, pivots = left[near], pivot[near]
+        if len(others):
+            marked = _picked(places, sizes, left[pick])
+            mark[marked] = True
+            both = np.add.reduceat(mark[_picked(places, sizes, others)].astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+            mark[marked] = False
+            hit = 100 * both >= percent * (sizes[others] + sizes[pivots] - both)
+            label[others[hit]], reached[others[hit]] = label[pivots[hit]], True
+        stays = np.repeat(np.add.reduceat((open_ & ~reached[left]).astype(np.int64), starts) > 0, np.diff(np.append(starts, len(left))))
+        stays[pick] = False
+        left = left[stays]
+    return label
+
+
 def _alike(percent: int):
-    """Groups of lines that are linked by their whole token sets."""
+    """Lines of a tile that match by their whole token sets, each with the first of its class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, "tile"):
-            ids, first = rows["id"].to_numpy(), np.arange(len(rows))
-            column = rows["tokens"].combine_chunks()
-            for start, end in bounds:
-                part = column.slice(start, end - start)
-                sizes = np.diff(part.offsets.to_numpy())
-                names, flat = np.unique(part.flatten().to_numpy(), return_inverse=True)
-                places, mark = np.split(flat, np.cumsum(sizes)[:-1]), np.zeros(len(names), bool)
-
-                def similar(i: int, others: np.ndarray) -> np.ndarray:
-                    near = 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
-                    picked = others[near]
-                    if len(picked):
-                        mark[places[i]] = True
-                        starts = np.concatenate([[0], np.cumsum(sizes[picked])[:-1]])
-                        both = np.add.reduceat(mark[np.concatenate([places[j] for j in picked])].astype(np.int64), starts)
-                        mark[places[i]] = False
-                        near[near] = 100 * both >= percent * (sizes[picked] + sizes[i] - both)
-                    return near
-
-                first[start:end] = start + linked_groups(end - start, similar)
+            ids, column = rows["id"].to_numpy(), rows["tokens"].combine_chunks()
+            group = np.repeat(np.arange(len(bounds)), [end - start for start, end in bounds])
+            tokens = column.flatten().to_numpy().view(np.uint32).astype(np.int64)
+            first = matching_lines(group, np.diff(column.offsets.to_numpy()).astype(np.int64), tokens, percent)
             moved = first != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[first[moved]])], ["a", "b"])
 
     return run
 
 
+def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of the different lines that have a token in common, from rows sorted by token."""
+
+    def groups(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        token, line = rows["token"].to_numpy(), rows["line"].to_numpy()
+        n = np.diff(np.append(_runs(token), len(token)))
+        several = np.repeat(n > 1, n)
+        token, line = token[several], line[several]
+        order = np.lexsort([line, token])
+        token, line = token[order], line[order]
+        new = np.concatenate([[True], (token[1:] != token[:-1]) | (line[1:] != line[:-1])])[: len(token)]
+        token, line = token[new], line[new]
+        starts = _runs(token)
+        n = np.diff(np.append(starts, len(token)))
+        name, several = np.bitwise_xor.reduceat(line, starts) if len(starts) else line, np.repeat(n > 1, n)
+        columns = [np.repeat(name, n)[several], np.repeat(n, n)[several], line[several]]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["group", "n", "line"])
+
+    held = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        token = batch.column("token").to_numpy()
+        last = int(np.searchsorted(token, token[-1]))  # the batch's last token may go on in the next one
+        if last or (held and held[-1].column("token")[-1].as_py() != token[0]):
+            yield groups([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield groups(held)
+
+
 def _sharing_lines(tokens: DataFrame) -> DataFrame:
     """``group, n, line``: the different lines that share a token, and how many they are.
 
     Similar lines share most of their tokens, so tokens that the same lines share make one group,
     named by these lines.
     """
-    again = F.lag("line").over(Window.partitionBy("token").orderBy("line")).eqNullSafe(F.col("line"))
-    once, same = tokens.withColumn("again", again).filter("NOT again"), Window.partitionBy("token")
-    shared = once.select(F.bit_xor("line").over(same).alias("group"), F.count("*").over(same).alias("n"), "line")
-    return shared.filter("n > 1").distinct()
+    return by_group(tokens, "token").mapInArrow(_sharing, "group long, n long, line long").distinct()
 
 
 def _marks(lines: DataFrame) -> np.ndarray:

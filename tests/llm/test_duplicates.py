@@ -81,6 +81,41 @@ def test_only_lines_that_share_a_token_are_compared(spark, monkeypatch):
     assert 2 <= sizes[0] <= 5
 
 
+def test_lines_that_only_quote_a_passage_are_not_compared():
+    """Three lines of each ten are near copies; all of a group share half of their tokens."""
+    pick, passage = np.random.default_rng(1), np.arange(20)
+    sets, expected = [], []
+    for i in range(400):
+        copy = i % 10 in (4, 7)
+        own = np.append(sets[i - i % 10][20:39], 5000 + i) if copy else pick.integers(10_000, 1 << 32, 20)
+        sets.append(np.concatenate([passage, own]))
+        expected.append(i - i % 10 if copy else i)
+    group, sizes, tokens = np.arange(400) // 200, np.full(400, 40), np.concatenate(sets)
+    assert line_duplicates._candidates(group, sizes, tokens, 75).tolist() == expected
+    assert line_duplicates.matching_lines(group, sizes, tokens, 75).tolist() == expected
+
+
+def test_matching_lines_against_all_pairs():
+    pick = np.random.default_rng(2)
+    sets = [np.unique(pick.integers(0, 14, pick.integers(3, 24))) for _ in range(300)]
+    group = np.arange(300) // 60
+    found = line_duplicates.matching_lines(group, np.array(list(map(len, sets))), np.concatenate(sets), 75)
+    alike = np.array([[g == h and 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)) for b, h in zip(sets, group)] for a, g in zip(sets, group)])
+    for _ in range(8):
+        alike = (alike.astype(int) @ alike) > 0
+    assert found.tolist() == alike.argmax(1).tolist()
+    assert 5 < len(set(found.tolist())) < 300
+
+
+def test_lines_of_a_token_are_found_across_batches():
+    rows = [(1, 5), (2, 7), (2, 9), (2, 7), (2, 8), (3, 1), (3, 1), (4, 6), (5, 2), (5, 3)]
+    expected = sorted([(7 ^ 8 ^ 9, 3, line) for line in (7, 8, 9)] + [(2 ^ 3, 2, line) for line in (2, 3)])
+    for size in (1, 2, 3, 10):
+        parts = [pa.RecordBatch.from_pylist([{"token": t, "line": n} for t, n in rows[i : i + size]]) for i in range(0, len(rows), size)]
+        found = [tuple(r.values()) for batch in line_duplicates._sharing(iter(parts)) for r in batch.to_pylist()]
+        assert sorted(found) == expected
+
+
 def test_vectors_against_all_pairs(spark):
     pick = np.random.default_rng(3)
     base = pick.normal(size=(300, 24))
